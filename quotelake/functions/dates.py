@@ -107,3 +107,15 @@ def weekdays_between(start, end) -> Column:
         return weeks * F.lit(5) + F.least(rem, F.lit(5))
 
     return F.greatest(before(e + F.lit(1)) - before(s + F.lit(1)), F.lit(0)).cast("int")
+
+
+def wall_clock_seconds(c) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock (zone-less) timestamp,
+    read as written: no session time zone shifts it."""
+    t = _col(c)
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * F.lit(SECONDS_PER_DAY)
+        + F.hour(t) * 3600
+        + F.minute(t) * 60
+        + F.second(t)
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
-from quotelake.functions.dates import SECONDS_PER_DAY
+from quotelake.functions.dates import wall_clock_seconds
 from quotelake.functions.periods import interval_bucket
 from quotelake.operators.intraday import resample_intraday
 from quotelake.plans.ingest import request_snapshots
@@ -139,14 +139,7 @@ def read_hourly(spark: SparkSession, work: str) -> DataFrame:
 def event_time(ts: str = "Datetime"):
     """An instant whose UTC wall clock equals the wall-clock bar time, so
     watermarks and hour windows do not depend on the session time zone."""
-    t = F.col(ts)
-    seconds = (
-        F.unix_date(F.to_date(t)).cast("long") * F.lit(SECONDS_PER_DAY)
-        + F.hour(t) * 3600
-        + F.minute(t) * 60
-        + F.second(t)
-    )
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(wall_clock_seconds(ts))
 
 
 def hourly_bars_watermarked(
