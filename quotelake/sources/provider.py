@@ -7,8 +7,8 @@ volume); columns it lacks are filled with nulls and extra ones dropped. The
 symbol table is spread over ``fetch_tasks`` tasks by symbol; each task calls
 the provider once per Arrow batch of its share (up to
 ``spark.sql.execution.arrow.maxRecordsPerBatch`` symbols), and the calls
-run in parallel across executors. Rows come back through Arrow batches; no symbol list or bar set
-passes through the driver.
+run in parallel across executors. Rows come back through Arrow batches; no
+symbol list or bar set passes through the driver.
 """
 
 from __future__ import annotations
