@@ -28,13 +28,27 @@ from quotelake.sources.tables import read_table
 from quotelake.workspace import new_run_dir, remove_own_folder
 
 
-def upsert_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, keep_versions: bool = False) -> DataFrame:
+# Largest snapshot, in rows, merged by broadcasting its keys: about 20 MB
+# of (ticker, day, ingest date) per executor. A month of daily bars for ten
+# thousand symbols is about 210,000 rows.
+BROADCAST_ROWS = 250_000
+
+
+def upsert_snapshots(
+    spark: SparkSession,
+    snapshots: DataFrame,
+    path: str,
+    keep_versions: bool = False,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
     """Merge every snapshot of ``snapshots`` not yet logged at ``path``.
 
     ``snapshots`` holds one row per (ticker, day, ingest_date), as
     :func:`snapshot_rows` gives. The pending rows are staged once, range
     partitioned by ingest date so a large snapshot spreads over several
-    tasks and each merge reads only its own files. Each merge then writes a
+    tasks and each merge reads only its own files; staging also counts each
+    snapshot's rows, and a snapshot of at most ``broadcast_rows`` rows is
+    merged without shuffling the table. Each merge then writes a
     new version and logs it once the write has committed. Versions this run
     supersedes are removed unless ``keep_versions``; the version current
     when the run started is kept.
@@ -53,16 +67,27 @@ def upsert_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, keep_
     )
     staged = spark.read.schema(CURATED).parquet(staging)
     # One row per pending snapshot date: a calendar-bounded list.
-    dates = sorted(r.ingest_date for r in staged.select("ingest_date").distinct().collect())
+    sizes = {r.ingest_date: r["count"] for r in staged.groupBy("ingest_date").count().collect()}
 
     current = read_version(spark, log[-1].version) if log else None
     step = log[-1].step if log else 0
     written: list[str] = []
-    for d in dates:
+    # Every table row comes from a merged snapshot, so the newest merged date
+    # bounds the table's ingest dates without reading it.
+    newest_merged = max(merged) if merged else None
+    for d in sorted(sizes):
         step += 1
         version = version_path(path, step, d)
-        write_version(merge_snapshot(current, staged.where(F.col("ingest_date") == F.lit(d))), version)
+        snapshot = staged.where(F.col("ingest_date") == F.lit(d))
+        merged_rows = merge_snapshot(
+            current,
+            snapshot,
+            broadcast_snapshot=sizes[d] <= broadcast_rows,
+            snapshot_is_newest=newest_merged is None or d > newest_merged,
+        )
+        write_version(merged_rows, version)
         log_merge(spark, path, Merge(step, d, version))
+        newest_merged = d if newest_merged is None else max(newest_merged, d)
         written.append(version)
         current = read_version(spark, version)
 

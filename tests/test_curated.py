@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators.bars import latest_bars
@@ -36,10 +37,15 @@ def _expected(raw):
     return latest_bars(raw).drop("n_snapshots").collect()
 
 
-def test_merges_equal_the_current_bars(spark):
+# Both merge plans: shuffle every snapshot (bound 0) or broadcast all of them.
+PLANS = pytest.mark.parametrize("bound", [0, 1_000_000], ids=["shuffle", "broadcast"])
+
+
+@PLANS
+def test_merges_equal_the_current_bars(spark, bound):
     raw = _raw(spark)
     path = new_run_dir(spark, "curated_test")
-    got = upsert_snapshots(spark, snapshot_rows(raw), path)
+    got = upsert_snapshots(spark, snapshot_rows(raw), path, broadcast_rows=bound)
     assert_same_rows(got.collect(), _expected(raw))
     assert [(m.step, m.ingest_date) for m in merge_log(spark, path)] == [(1, dec(2)), (2, dec(3)), (3, dec(4))]
     rows = {(r.ticker, r.day): r for r in got.collect()}
@@ -49,40 +55,51 @@ def test_merges_equal_the_current_bars(spark):
     assert ("A", dt.date(1969, 12, 31)) not in rows
 
 
-def test_a_rerun_resumes_after_the_last_merge(spark):
+@PLANS
+def test_a_rerun_resumes_after_the_last_merge(spark, bound):
     raw = _raw(spark)
     path = new_run_dir(spark, "curated_test")
     first = snapshot_rows(raw).where(F.col("ingest_date") < F.lit(dec(4)))
-    upsert_snapshots(spark, first, path)
+    upsert_snapshots(spark, first, path, broadcast_rows=bound)
     assert merge_log(spark, path)[-1].ingest_date == dec(3)
-    got = upsert_snapshots(spark, snapshot_rows(raw), path)
+    got = upsert_snapshots(spark, snapshot_rows(raw), path, broadcast_rows=bound)
     assert [(m.step, m.ingest_date) for m in merge_log(spark, path)] == [(1, dec(2)), (2, dec(3)), (3, dec(4))]
     assert_same_rows(got.collect(), _expected(raw))
     # Nothing pending: a further run merges nothing and keeps the table.
-    again = upsert_snapshots(spark, snapshot_rows(raw), path)
+    again = upsert_snapshots(spark, snapshot_rows(raw), path, broadcast_rows=bound)
     assert len(merge_log(spark, path)) == 3
     assert_same_rows(again.collect(), _expected(raw))
 
 
-def test_merging_a_snapshot_again_changes_nothing(spark):
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_merging_a_snapshot_again_changes_nothing(spark, broadcast):
     raw = _raw(spark)
     path = new_run_dir(spark, "curated_test")
     upsert_snapshots(spark, snapshot_rows(raw), path)
     current = read_curated(spark, path)
     for d in (dec(2), dec(3), dec(4)):
-        again = merge_snapshot(current, snapshot_rows(raw).where(F.col("ingest_date") == F.lit(d)))
+        again = merge_snapshot(current, snapshot_rows(raw).where(F.col("ingest_date") == F.lit(d)), broadcast)
         assert_same_rows(again.collect(), current.collect())
 
 
-def test_a_late_snapshot_never_overwrites_newer_rows(spark):
+@PLANS
+def test_a_late_snapshot_never_overwrites_newer_rows(spark, bound):
     raw = _raw(spark)
     path = new_run_dir(spark, "curated_test")
-    upsert_snapshots(spark, snapshot_rows(raw).where(F.col("ingest_date") >= F.lit(dec(3))), path)
-    got = upsert_snapshots(spark, snapshot_rows(raw), path)
+    upsert_snapshots(spark, snapshot_rows(raw).where(F.col("ingest_date") >= F.lit(dec(3))), path, broadcast_rows=bound)
+    got = upsert_snapshots(spark, snapshot_rows(raw), path, broadcast_rows=bound)
     assert [m.ingest_date for m in merge_log(spark, path)] == [dec(3), dec(4), dec(2)]
     assert_same_rows(got.collect(), _expected(raw))
 
 
+def test_a_null_symbol_is_one_key(spark):
+    # Made-up rows: a bar with no symbol in two snapshots merges like any key.
+    raw = raw_frame(spark, [(None, dec(1), dec(2), 1.0), (None, dec(1), dec(3), 2.0), ("A", dec(1), dec(3), 3.0)])
+    for bound in (0, 10):
+        got = upsert_snapshots(spark, snapshot_rows(raw), new_run_dir(spark, "curated_test"), broadcast_rows=bound)
+        assert sorted((r.ticker or "", r.close) for r in got.collect()) == [("", 2.0), ("A", 3.0)]
+
+
 def test_an_empty_input_gives_an_empty_table(spark):
     raw = _raw(spark).limit(0)
     got = upsert_snapshots(spark, snapshot_rows(raw), new_run_dir(spark, "curated_test"))
