@@ -56,16 +56,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
     return sources.select("source", "source_size", F.least(most.cast("double"), F.col("weight") * F.lit(level)).alias("target"))
 
 
-def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """(key, size, source_size, target, copies, taken) for every row of ``docs``.
+def _place(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col(key)), 1)
 
-    ``copies`` says how often the mix takes the document and ``taken`` is that
-    times its words. Null texts have size 0; documents without a source are a
-    source of their own, the last. Rows that share a key share a hash and are
-    taken alike. The result depends only on keys, sources and sizes.
+
+def _copies() -> Column:
+    extra = (F.col("hash") < F.col("threshold")) | F.coalesce(F.col("hash") == F.col("last"), F.lit(False))
+    return F.col("full") + F.when(extra, 1).otherwise(0)
+
+
+def thresholds(rows: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
+    """How a mix takes each source (``of``), from rows of (source, size, hash).
+
+    Documents are taken ``full`` times, and once more where their hash is below
+    ``threshold`` or is ``last``.
     """
-    hashed = F.shiftrightunsigned(F.xxhash64(F.col(key)), 1)
-    rows = saved(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"), hashed.alias("hash")), JOB)
     targets = source_targets(rows.select("source", "size"), weights, max_repeats)
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + F.lit(1e-9))).otherwise(0).cast("long")
     state = saved(
@@ -96,10 +101,33 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     own = F.col("source").eqNullSafe(F.col("of"))
     left = F.abs(F.col("size") - F.col("gap"))
     closest = rows.join(state, own & (F.col("hash") >= F.col("threshold"))).where(left < F.col("gap")).groupBy("of").agg(F.min(F.struct(left.alias("left"), "hash")).alias("at"))
-    last = saved(state.join(closest.select(F.col("of").alias("for"), F.col("at.hash").alias("last")), F.col("of").eqNullSafe(F.col("for")), "left").drop("for", "gap"), JOB)
-    extra = F.when((F.col("hash") < F.col("threshold")) | F.coalesce(F.col("hash") == F.col("last"), F.lit(False)), 1).otherwise(0)
-    chosen = rows.join(last, own).select("key", "size", "source_size", "target", (F.col("full") + extra).alias("copies"))
-    return chosen.select(F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    picked = closest.select(F.col("of").alias("for"), F.col("at.hash").alias("last"))
+    return saved(state.join(picked, F.col("of").eqNullSafe(F.col("for")), "left").drop("for", "gap"), JOB)
+
+
+def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """(key, size, source_size, target, copies, taken) for every row of ``docs``.
+
+    ``copies`` says how often the mix takes the document and ``taken`` is that
+    times its words. Null texts have size 0; documents without a source are a
+    source of their own, the last. Rows that share a key share a hash and are
+    taken alike. The result depends only on keys, sources and sizes.
+    """
+    rows = saved(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"), _place(key).alias("hash")), JOB)
+    chosen = rows.join(thresholds(rows.select("source", "size", "hash"), weights, max_repeats), F.col("source").eqNullSafe(F.col("of")))
+    return chosen.select(F.col("key").alias(key), "size", "source_size", "target", _copies().alias("copies"), (F.col("size") * _copies()).alias("taken"))
+
+
+def taken_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The rows of ``docs``, whole, each as often as the mix takes it.
+
+    Texts stay where they are: only the few thresholds of each source move.
+    """
+    rows = saved(docs.select(F.col(source).alias("source"), word_count(text).alias("size"), _place(key).alias("hash")), JOB)
+    plan = thresholds(rows, weights, max_repeats)
+    own = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), _place(key).alias("hash"))
+    chosen = own.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", _copies()).where("copies > 0")
+    return chosen.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,16 @@ def trusted_patterns(places: DataFrame) -> DataFrame:
     return scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence")).where(F.col("confidence") >= CONFIDENT).select("pattern")
 
 
+def _found(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """What forms find in each row, and (of, hash, learned) for rows in which contexts find more."""
+    found = saved(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(_find, FOUND), JOB)
+    places = found.select("key", "text_hash", F.inline("places"))
+    unseen = places.where(~F.col("seed")).join(trusted_patterns(places), "pattern")
+    each = unseen.select("key", "text_hash", "start", "end").distinct()
+    learned = each.groupBy("key", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("learned"))
+    return found.drop("places"), saved(learned.select(F.col("key").alias("of"), F.col("text_hash").alias("hash"), "learned"), JOB)
+
+
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row's findings: counts by form, their digest, and all spans.
 
@@ -148,18 +158,46 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     too. Null texts count as empty. ``text_hash`` tells rows apart that share a
     key. Repeated rows give repeated results.
     """
-    found = saved(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(_find, FOUND), JOB)
-    places = found.select("key", "text_hash", F.inline("places"))
-    unseen = places.where(~F.col("seed")).join(trusted_patterns(places), "pattern")
-    each = unseen.select("key", "text_hash", "start", "end").distinct()
-    learned = each.groupBy("key", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("learned"))
-    other = learned.select(F.col("key").alias("of"), F.col("text_hash").alias("hash"), "learned")
-    joined = found.drop("places").join(other, (F.col("text_hash") == F.col("hash")) & F.col("key").eqNullSafe(F.col("of")), "left")
+    found, learned = _found(docs, key, text)
+    joined = found.join(learned, (F.col("text_hash") == F.col("hash")) & F.col("key").eqNullSafe(F.col("of")), "left")
     added = F.transform("learned", lambda s: F.concat_ws(":", F.lit(LEARNED), s["start"], s["end"]))
     spans = F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), F.coalesce(added, F.array()))
     return joined.select(F.col("key").alias(key), "text_hash", *(f"n_{kind}" for kind in KINDS), "base_sha256", "base", spans.alias("spans"))
 
 
+def mask(text: str, learned: list[tuple[int, int]] = ()) -> str:
+    """``text`` with each finding replaced by its kind in brackets; overlapping ones by the first's."""
+    out, done = [], 0
+    for start, end, kind in sorted((s.start, s.end, s.kind) for s in [*find_personal_data(text), *(Span(LEARNED, *x) for x in learned)]):
+        if start >= done:
+            out += [text[done:start], f"[{kind}]"]
+        done = max(done, end)
+    return "".join(out) + text[done:]
+
+
+def without_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs``, whole, with personal data in their texts masked. Null texts stay null."""
+    extra = "__learned"
+    _, learned = _found(docs, key, text)
+    more = saved(learned.groupBy("of").agg(F.collect_list(F.struct("hash", "learned")).alias(extra)), JOB)
+    place = docs.columns.index(text)
+
+    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place).to_pylist()
+            for i, versions in enumerate(batch.column(len(docs_columns)).to_pylist()):
+                if texts[i] is not None:
+                    own = [(s["start"], s["end"]) for v in versions or () if v["hash"] == _hash(texts[i]) for s in v["learned"]]
+                    texts[i] = mask(texts[i], own)
+            columns = batch.columns[: len(docs_columns)]
+            columns[place] = pa.array(texts, batch.schema.field(place).type)
+            yield pa.RecordBatch.from_arrays(columns, docs_columns)
+
+    docs_columns = docs.columns
+    joined = docs.join(more, F.col(key).cast("long").eqNullSafe(F.col("of")), "left").drop("of")
+    return joined.mapInArrow(masked, docs.schema)
+
+
 def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data(documents(spark, folder, "doc_id", "text")).drop("text_hash", "base")

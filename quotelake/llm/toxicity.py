@@ -179,18 +179,36 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, key: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(shared.value) if shared.value else None
+        scorer = _Scorer(shared.value) if shared.value is not None else None
         for whole in batches:
             for start in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(start, DOCS_AT_ONCE)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                scores = scorer.scores(texts) if scorer else np.zeros(len(texts))
+                scores = scorer.scores(texts) if scorer is not None else np.zeros(len(texts))
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["key", "score"])
 
     read = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     return read.mapInArrow(score, "key long, score double").withColumnRenamed("key", key)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, whole, whose text isn't toxic. It moves no rows between tasks."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(shared.value) if shared.value is not None else None
+        for whole in batches:
+            for start in range(0, whole.num_rows, DOCS_AT_ONCE):
+                batch = whole.slice(start, DOCS_AT_ONCE)
+                if scorer is not None:
+                    scores = scorer.scores([t or "" for t in batch.column(place).to_pylist()])
+                    batch = batch.filter(pa.array(scores < 0.5))
+                yield batch
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     docs = documents(spark, folder, "doc_id", "text")
