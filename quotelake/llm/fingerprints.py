@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from quotelake.llm.sketches import Sketches, differences
-from quotelake.llm.tables import documents
+from quotelake.llm.tables import documents, in_parts
 
 PARAGRAPH = 48
 PARAGRAPHS = re.compile(r"[^.\n]{1,%d}[.\n]*|[.\n]+" % PARAGRAPH)
@@ -91,7 +91,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row with the next one of its range; a range ends with the first row of the one after it."""
     held: list[tuple[int | None, str]] = []
     closed = False
-    for batch in batches:
+    for batch in in_parts(batches):
         for key, text, ahead in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
             if closed and ahead:
                 continue  # repeats of the following row

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import documents
+from quotelake.llm.tables import documents, in_parts
 
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST = 5
@@ -116,7 +116,7 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     place = F.shiftrightunsigned(F.xxhash64(F.col(key)), 11) / F.lit(float(1 << 53))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found: dict[str, Counter] = defaultdict(Counter)
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found[name].update(WORDS.findall(value.as_py().lower()))
@@ -138,7 +138,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         votes = _Votes(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [votes.predict(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["key", "lang_pred", "score"])
 

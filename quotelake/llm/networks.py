@@ -10,7 +10,7 @@ Weights = dict[str, np.ndarray]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 def train(weights: Weights, gradient: Callable[[np.ndarray], Weights], rows: int, epochs: int, batch: int = 128, rate: float = 0.01) -> None:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import documents, numbered
+from quotelake.llm.tables import documents, in_parts, numbered
 from quotelake.llm.tokens import Encoder, tokenizer_path
 
 CAPACITY = 2048
@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer).encode
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(value.as_py() or "") + END.to_bytes(ID_BYTES, "little")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.spans import Span, digest, written
-from quotelake.llm.tables import documents, saved
+from quotelake.llm.tables import documents, in_parts, saved
 
 KINDS = ("email", "ip", "card", "phone")
 #: The kind of identifiers that only their context gives away.
@@ -109,7 +109,7 @@ def _places(text: str, spans: list[Span]) -> list[dict]:
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         columns: list[list] = [[] for _ in NAMES]
         for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = value.as_py() or ""
@@ -183,7 +183,7 @@ def without_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "tex
     place = docs.columns.index(text)
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = batch.column(place).to_pylist()
             for i, versions in enumerate(batch.column(len(docs_columns)).to_pylist()):
                 if texts[i] is not None:

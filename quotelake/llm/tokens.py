@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -20,7 +21,7 @@ STRETCH = re.compile(f" ?[{LATIN}]++(?=[\\0-@\\[-`{{-\\x7f]|$)| ?[^{SPACE}]+|[{S
 #: How the tokenizer splits text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Stretches remembered by one worker.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -43,7 +44,7 @@ class Encoder(dict):
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)
         self.special = [token["content"] for token in vocabulary["added_tokens"]]
@@ -51,6 +52,10 @@ class Encoder(dict):
         ranks = {bytes(byte[c] for c in word): i for word, i in vocabulary["model"]["vocab"].items() if word not in self.special}
         self.merger = tiktoken.Encoding("merger", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()

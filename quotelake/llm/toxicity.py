@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.language import held_out
 from quotelake.llm.networks import Recurrent, sigmoid, train
-from quotelake.llm.tables import documents
+from quotelake.llm.tables import documents, in_parts
 
 WORDS = re.compile(r"[^\W\d_]+")
 #: Labelled documents of either label that the model is learned from, at most.
@@ -35,8 +35,8 @@ BUCKETS = 1 << 18
 #: Letters of the starts and ends of a word that it is known by, besides the whole.
 STARTS, ENDS = (3, 4, 5, 6), (3, 4)
 INPUTS = len(STARTS) + len(ENDS) + 2
-#: Words remembered by one worker; windows and documents scored at a time.
-REMEMBERED, AT_ONCE, DOCS_AT_ONCE = 200_000, 2048, 256
+#: Words remembered by one worker; windows scored at a time.
+REMEMBERED, AT_ONCE = 150_000, 2048
 
 
 def _buckets(words: list[str]) -> np.ndarray:
@@ -131,11 +131,11 @@ def learn_toxicity(rows: list[tuple[str, int]]) -> ToxicityModel | None:
     for label in (0, 1):
         own = np.flatnonzero(labels == label)
         worst[own] = model.windows(network.project(inputs[label]), [docs[i] for i in own])
-    # The cut with the fewest errors, both labels weighing the same, halfway between two documents.
+    # The cut with the fewest errors, halfway between two documents.
     order = np.argsort(worst)
-    errors = np.cumsum(labels[order] / totals[0] - (1 - labels[order]) / totals[1])
+    errors = np.concatenate([[0], np.cumsum(2 * labels[order] - 1)])
     best = np.flatnonzero(errors == errors.min())
-    ordered = np.append(worst[order], worst.max() + 1)
+    ordered = np.concatenate([[worst.min() - 1], worst[order], [worst.max() + 1]])
     model.shift = -float(np.median([(ordered[i] + ordered[i + 1]) / 2 for i in best]))
     return model
 
@@ -180,12 +180,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, key: str = "doc
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value) if shared.value is not None else None
-        for whole in batches:
-            for start in range(0, whole.num_rows, DOCS_AT_ONCE):
-                batch = whole.slice(start, DOCS_AT_ONCE)
-                texts = [t or "" for t in batch.column(1).to_pylist()]
-                scores = scorer.scores(texts) if scorer is not None else np.zeros(len(texts))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["key", "score"])
+        for batch in in_parts(batches):
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            scores = scorer.scores(texts) if scorer is not None else np.zeros(len(texts))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["key", "score"])
 
     read = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     return read.mapInArrow(score, "key long, score double").withColumnRenamed("key", key)
@@ -198,13 +196,11 @@ def without_toxic(docs: DataFrame, model: ToxicityModel | None, text: str = "tex
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value) if shared.value is not None else None
-        for whole in batches:
-            for start in range(0, whole.num_rows, DOCS_AT_ONCE):
-                batch = whole.slice(start, DOCS_AT_ONCE)
-                if scorer is not None:
-                    scores = scorer.scores([t or "" for t in batch.column(place).to_pylist()])
-                    batch = batch.filter(pa.array(scores < 0.5))
-                yield batch
+        for batch in in_parts(batches):
+            if scorer is not None:
+                scores = scorer.scores([t or "" for t in batch.column(place).to_pylist()])
+                batch = batch.filter(pa.array(scores < 0.5))
+            yield batch
 
     return docs.mapInArrow(keep, docs.schema)
 
