@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.tables import documents, in_parts, numbered
+from quotelake.llm.tables import documents, in_parts, numbered, saved
 from quotelake.llm.tokens import Encoder, tokenizer_path
 
 CAPACITY = 2048
@@ -110,7 +110,8 @@ def pack(pieces: DataFrame, order: list[Column], capacity: int = CAPACITY) -> Da
 def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids."""
     pieces = token_pieces(docs, tokenizer).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces, [F.col("doc_id"), F.col("piece")]).withColumn("length", F.col("length").cast("long"))
+    # Kept, as ranking reads its input twice and tokenising is the costly part.
+    return pack(saved(pieces, JOB), [F.col("doc_id"), F.col("piece")]).withColumn("length", F.col("length").cast("long"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
