@@ -22,6 +22,13 @@ PROVIDER_DATETIME = (
 )
 
 
+# A trading day as providers write it: a date, a real time of day if any, an offset such as -03:00 if any.
+TRADING_DAY = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?([+-][0-9]{2}:[0-9]{2})?\z"
+)
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -65,7 +72,7 @@ def truncate_to_day(c) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("date")).otherwise(
         F.coalesce(
             F.when(
-                text.rlike(PROVIDER_DATETIME),
+                text.rlike(TRADING_DAY),
                 F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
             ),
             F.raise_error(F.concat(F.lit("not a provider date: "), text)).cast("date"),

@@ -9,7 +9,6 @@ top-k on the map side before the shuffle.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,18 +51,24 @@ def rolling_volatility(returns: DataFrame, rows: int = 20) -> DataFrame:
     )
 
 
+#: Relative difference up to which two averages are the same.
+ROUNDING = 1e-12
+
+
 def moving_average_crossovers(latest: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
     """Days on which the fast moving average of the close crosses the slow one.
 
     The state is up (fast above slow) or down (below); a crossing is a day
     whose state differs from the symbol's most recent earlier up/down state.
+    Averages that differ only by rounding count as equal.
     """
     w = _by_ticker()
     ma_fast = F.avg("close").over(w.rowsBetween(-(fast - 1), 0))
     ma_slow = F.avg("close").over(w.rowsBetween(-(slow - 1), 0))
+    apart = F.col("ma5") - F.col("ma20")
     states = latest.select("ticker", "day", ma_fast.alias("ma5"), ma_slow.alias("ma20")).withColumn(
         "state",
-        F.when(F.col("ma5") > F.col("ma20"), "up").when(F.col("ma5") < F.col("ma20"), "down"),
+        F.when(F.abs(apart) <= F.abs("ma20") * ROUNDING, None).when(apart > 0, "up").when(apart < 0, "down"),
     )
     before = F.last("state", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -162,14 +167,8 @@ def ema_close(latest: DataFrame, span: int = 10) -> DataFrame:
 
     def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day", kind="stable")
-        closes = pdf["close"].to_numpy(dtype="float64", na_value=np.nan)
-        out = np.full(len(closes), np.nan)
-        prev = np.nan
-        for i, c in enumerate(closes):
-            if not np.isnan(c):
-                prev = c if np.isnan(prev) else alpha * c + (1 - alpha) * prev
-            out[i] = prev
-        return pd.DataFrame({"ticker": pdf["ticker"].to_numpy(), "day": pdf["day"].to_numpy(), "ema": out})
+        ema = pdf["close"].astype("float64").ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
+        return pd.DataFrame({"ticker": pdf["ticker"], "day": pdf["day"], "ema": ema})
 
     ema = latest.select("ticker", "day", "close").groupBy("ticker").applyInPandas(per_symbol, EMA_SCHEMA)
     return ema.select("ticker", "day", F.nanvl("ema", F.lit(None).cast("double")).alias("ema"))

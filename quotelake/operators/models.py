@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.analytics import daily_returns
-from quotelake.operators.bars import snapshot_bars
+from quotelake.operators.bars import decode_raw, valid_day
 
 DIRECTION_FEATURES = ["r1", "r2", "r3", "r5_mean", "r20_vol", "range_pct", "log_volume_ratio"]
 
@@ -60,9 +59,10 @@ def next_close_direction(latest: DataFrame, holdout: float = 0.2) -> DataFrame:
 
     A logistic regression on standardised bar features, trained on the
     earlier days and scored on every day; ``split`` marks the held-out later
-    days on which its accuracy is measured.
+    days on which its accuracy is measured. A bar that lacks a feature, such as
+    a symbol's first, stays with a null probability.
     """
-    feats = bar_features(latest).dropna(subset=[*DIRECTION_FEATURES])
+    feats = bar_features(latest)
     train_rows = _time_split(feats, holdout)
     data = feats.withColumn("split", F.when(train_rows, "train").otherwise("test"))
     pipeline = Pipeline(
@@ -72,10 +72,13 @@ def next_close_direction(latest: DataFrame, holdout: float = 0.2) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data.where((F.col("split") == "train") & F.col("label").isNotNull()))
-    scored = model.transform(data)
-    prob_up = vector_to_array("probability")[1]
-    return scored.select(
+    fitted = pipeline.fit(data.where(F.col("split") == "train").dropna(subset=[*DIRECTION_FEATURES, "label"])).stages
+    # Plain column arithmetic scores the rows, so the result holds no model object.
+    logit = F.lit(float(fitted[2].intercept))
+    for name, slope, deviation in zip(DIRECTION_FEATURES, fitted[2].coefficients, fitted[1].std):
+        logit = logit + F.col(name) * float(slope / deviation if deviation else 0.0)
+    prob_up = 1 / (1 + F.exp(-logit))
+    return data.select(
         "ticker",
         "day",
         "split",
@@ -127,6 +130,10 @@ def volume_forecast(latest: DataFrame, holdout: float = 0.2) -> DataFrame:
     )
 
 
+#: Deviations of returns and log volumes below these count as these, so a flat history can still show an outlier.
+LEAST_RETURN_DEVIATION, LEAST_VOLUME_DEVIATION = 1e-3, 1e-2
+
+
 def bar_anomaly_scores(raw: DataFrame, latest: DataFrame, lookback: int = 20, threshold: float = 4.0) -> DataFrame:
     """Score every stored snapshot bar against its symbol's own recent history.
 
@@ -149,7 +156,8 @@ def bar_anomaly_scores(raw: DataFrame, latest: DataFrame, lookback: int = 20, th
         F.avg(F.log1p("volume")).over(hist).alias("lv_mean"),
         F.stddev_samp(F.log1p("volume")).over(hist).alias("lv_std"),
     )
-    stored = snapshot_bars(raw).select("ticker", "day", "ingest_date", "close", "volume")
+    # Every distinct stored row, so a second, faulty row of a day is scored too.
+    stored = decode_raw(raw).where(valid_day()).select("ticker", "day", "ingest_date", "close", "volume").distinct()
     scored = stored.join(history, ["ticker", "day"]).select(
         "ticker",
         "day",
@@ -157,10 +165,10 @@ def bar_anomaly_scores(raw: DataFrame, latest: DataFrame, lookback: int = 20, th
         "close",
         "volume",
         F.when(
-            (F.col("ret_std") > 0) & (F.col("prev_close") != 0),
-            ((F.col("close") / F.col("prev_close") - 1) - F.col("ret_mean")) / F.col("ret_std"),
+            F.col("prev_close") != 0,
+            ((F.col("close") / F.col("prev_close") - 1) - F.col("ret_mean")) / F.greatest("ret_std", F.lit(LEAST_RETURN_DEVIATION)),
         ).alias("z_return"),
-        F.when(F.col("lv_std") > 0, (F.log1p("volume") - F.col("lv_mean")) / F.col("lv_std")).alias("z_volume"),
+        ((F.log1p("volume") - F.col("lv_mean")) / F.greatest("lv_std", F.lit(LEAST_VOLUME_DEVIATION))).alias("z_volume"),
     )
     score = F.greatest(F.abs("z_return"), F.abs("z_volume"))
     return scored.withColumn("score", score).withColumn("anomalous", F.coalesce(F.col("score") > threshold, F.lit(False)))

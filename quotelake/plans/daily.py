@@ -155,7 +155,7 @@ ma AS (
   FROM latest
 ),
 st AS (
-  SELECT *, CASE WHEN ma5 > ma20 THEN 'up' WHEN ma5 < ma20 THEN 'down' END AS state FROM ma
+  SELECT *, CASE WHEN abs(ma5 - ma20) <= abs(ma20) * 1e-12 THEN NULL WHEN ma5 > ma20 THEN 'up' WHEN ma5 < ma20 THEN 'down' END AS state FROM ma
 ),
 prev AS (
   SELECT *, last_value(state IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY day

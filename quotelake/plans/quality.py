@@ -27,7 +27,7 @@ def raw_zone_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_invalid_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split raw rows into clean and quarantined tables; return both read back."""
     out = new_run_dir(spark, "quarantine")
-    rows = quality.quarantine(_raw(spark, base_dir))
+    rows = quality.quarantine(_raw(spark, base_dir)).hint("rebalance", "ingest_date")
     clean = F.col("reason").isNull()
     rows.where(clean).drop("reason").write.mode("overwrite").partitionBy("ingest_date").parquet(f"{out}/curated")
     rows.where(~clean).write.mode("overwrite").partitionBy("ingest_date").parquet(f"{out}/quarantined")

@@ -115,7 +115,7 @@ def test_volume_quantiles_within_rank_error(spark, odd_dir, latest_pd):
 def test_direction_model_scores_held_out_days(spark, odd_dir):
     got = models.next_close_direction_model(spark, odd_dir).toPandas()
     test = got[(got["split"] == "test") & got["actual_up"].notna()]
-    assert len(test) > 0 and got["probability_up"].between(0, 1).all()
+    assert len(test) > 0 and got["probability_up"].dropna().between(0, 1).all()
     accuracy = (test["predicted_up"] == test["actual_up"]).mean()
     assert 0.3 <= accuracy <= 1.0
 
