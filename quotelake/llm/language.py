@@ -68,7 +68,7 @@ class LanguageModel:
             return own
         for n in range(LONGEST, 0, -1):
             if found := [self.grams[g] for g in _ngrams(word, n) if g in self.grams]:
-                return np.mean(found, axis=0)
+                return np.add.reduce(found) / len(found)
         return np.zeros(len(self.languages), np.float32)
 
 
