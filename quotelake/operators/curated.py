@@ -8,24 +8,12 @@ snapshot again changes nothing. A snapshot merged late (older than rows
 already in the table) only fills keys the table lacks or holds from an even
 older snapshot, so the table never goes back in time.
 
-Two plans give the same table. The general one is a union and one hash
-aggregate on the key, with no join and no sort: every key has at most one
-row on each side, so no task holds more than two rows per key, but the whole
-table is shuffled. When the caller has checked that the snapshot is small
-(its row count is below a bound), the snapshot's keys are broadcast instead
-and the table is only scanned, never shuffled: the keys whose table row is
-newer are found by a broadcast join, and the table rows the snapshot
-replaces are dropped by a broadcast anti join. Everything broadcast is a
-subset of the snapshot's keys, so the row bound covers it. When the caller
-knows the snapshot is newer than every row of the table (it follows from
-the merge log when snapshots arrive in order), the first join is skipped.
-
-Keys compare null-safe, so a null symbol is one key, as in a grouping.
+A null symbol is one key, as in any grouping.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.bars import snapshot_bars
@@ -34,7 +22,6 @@ from quotelake.schemas import MEASURES
 CURATED_COLUMNS = ["ticker", "day", *MEASURES, "ingest_date"]
 
 _SIDE = "_from_snapshot"
-_KEY = ["ticker", "day"]
 
 
 def snapshot_rows(raw: DataFrame) -> DataFrame:
@@ -44,53 +31,23 @@ def snapshot_rows(raw: DataFrame) -> DataFrame:
     return snapshot_bars(raw).where(F.col("ingest_date").isNotNull()).select(*CURATED_COLUMNS)
 
 
-def _same_key(left: DataFrame, right: DataFrame):
-    return [left[k].eqNullSafe(right[k]) for k in _KEY]
-
-
-def merge_snapshot(
-    current: DataFrame | None,
-    snapshot: DataFrame,
-    broadcast_snapshot: bool = False,
-    snapshot_is_newest: bool = False,
-) -> DataFrame:
-    """The curated table after merging one snapshot (one row per key) into it.
+def newest_rows(rows: DataFrame, rank: Column | None = None) -> DataFrame:
+    """Per (ticker, day) the row of the newest ingest date, or of the highest ``rank``.
 
-    ``broadcast_snapshot`` picks the shuffle-free plan; pass it only for a
-    snapshot whose row count has been checked against a broadcast bound.
-    ``snapshot_is_newest`` says that no row of ``current`` has an ingest date
-    on or after the snapshot's.
+    The rank is a number, so the aggregate keeps fixed-width buffers and stays
+    hash-based.
     """
-    incoming = snapshot.select(*CURATED_COLUMNS)
-    if current is None:
-        return incoming
-    if broadcast_snapshot:
-        return _merge_by_broadcast(current.select(*CURATED_COLUMNS), incoming, snapshot_is_newest)
-    both = current.select(*CURATED_COLUMNS, F.lit(0).alias(_SIDE)).unionByName(
-        incoming.withColumn(_SIDE, F.lit(1))
-    )
-    # Newer ingest date wins; on the same date the snapshot does. The key is a
-    # long, so the aggregate keeps fixed-width buffers and stays hash-based.
-    rank = F.unix_date("ingest_date").cast("long") * 2 + F.col(_SIDE)
-    return both.groupBy("ticker", "day").agg(
-        *[F.max_by(c, rank).alias(c) for c in MEASURES],
+    order = F.unix_date("ingest_date") if rank is None else rank
+    return rows.groupBy("ticker", "day").agg(
+        *[F.max_by(c, order).alias(c) for c in MEASURES],
         F.max("ingest_date").alias("ingest_date"),
     ).select(*CURATED_COLUMNS)
 
 
-def _merge_by_broadcast(current: DataFrame, incoming: DataFrame, snapshot_is_newest: bool) -> DataFrame:
-    if snapshot_is_newest:
-        replaced = incoming.select(*_KEY)
-        kept = current.join(F.broadcast(replaced), _same_key(current, replaced), "left_anti")
-        return kept.unionByName(incoming)
-    arriving = incoming.select(*_KEY, F.col("ingest_date").alias("_arriving"))
-    table = current.select(*_KEY, F.col("ingest_date").alias("_held"))
-    newer = (
-        table.join(F.broadcast(arriving), _same_key(table, arriving))
-        .where(F.col("_held") > F.col("_arriving"))
-        .select(*[table[k] for k in _KEY])
-    )
-    winners = incoming.join(F.broadcast(newer), _same_key(incoming, newer), "left_anti")
-    replaced = winners.select(*_KEY)
-    kept = current.join(F.broadcast(replaced), _same_key(current, replaced), "left_anti")
-    return kept.unionByName(winners)
+def merge_snapshot(current: DataFrame | None, snapshot: DataFrame) -> DataFrame:
+    """The curated rows after merging one snapshot (one row per key) into them."""
+    incoming = snapshot.select(*CURATED_COLUMNS)
+    if current is None:
+        return incoming
+    both = current.select(*CURATED_COLUMNS, F.lit(0).alias(_SIDE)).unionByName(incoming.withColumn(_SIDE, F.lit(1)))
+    return newest_rows(both, F.unix_date("ingest_date").cast("long") * 2 + F.col(_SIDE))

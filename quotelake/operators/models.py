@@ -102,7 +102,7 @@ def volume_forecast(latest: DataFrame, holdout: float = 0.2) -> DataFrame:
         "ticker",
         "day",
         lv.alias("lv0"),
-        F.lag(lv, 1).over(w).alias("lv1"),
+        F.coalesce(F.lag(lv, 1).over(w), lv).alias("lv1"),  # a first bar stands for the one before it
         F.avg(lv).over(w.rowsBetween(-4, 0)).alias("lv5"),
         F.avg(lv).over(w.rowsBetween(-19, 0)).alias("lv20"),
         F.lead(lv).over(w).alias("target"),

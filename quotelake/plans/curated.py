@@ -1,103 +1,88 @@
 """Keep a curated daily-bar table current by merging snapshots into it.
 
-The table is keyed by (ticker, day). Snapshots are merged one at a time in
-ascending ingest date; each merge writes a new version and then logs the
-step and ingest date, so a rerun merges only the
-snapshots it has not seen, and merging a snapshot again changes nothing.
-After every merge the table equals the current bars of the snapshots merged
-so far.
+The table is keyed by (ticker, day) and stored by trading month. Snapshots are
+merged one at a time in ascending ingest date; each merge rewrites only the
+months its snapshot covers and then logs the step and ingest date, so a rerun
+merges only the snapshots it has not seen, and merging a snapshot again changes
+nothing. A snapshot that was stored again since its merge replaces its old
+rows. After every run the table equals the current bars of all snapshots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators.curated import CURATED_COLUMNS, merge_snapshot, snapshot_rows
+from quotelake.operators.curated import CURATED_COLUMNS, merge_snapshot, newest_rows, snapshot_rows
 from quotelake.plans.daily import _latest_cte
-from quotelake.sources.curated import (
-    CURATED,
-    Merge,
-    log_merge,
-    merge_log,
-    read_version,
-    version_path,
-    write_version,
-)
+from quotelake.sources.curated import CURATED, Merge, log_merge, merge_log, month_folders, read_months, write_months
 from quotelake.sources.tables import read_table
 from quotelake.workspace import new_run_dir, remove_own_folder
 
 
-# Largest snapshot, in rows, merged by broadcasting its keys: about 20 MB
-# of (ticker, day, ingest date) per executor. A month of daily bars for ten
-# thousand symbols is about 210,000 rows.
-BROADCAST_ROWS = 250_000
-
-
-def upsert_snapshots(
-    spark: SparkSession,
-    snapshots: DataFrame,
-    path: str,
-    keep_versions: bool = False,
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Merge every snapshot of ``snapshots`` not yet logged at ``path``.
-
-    ``snapshots`` holds one row per (ticker, day, ingest_date), as
-    :func:`snapshot_rows` gives. The pending rows are staged once, range
-    partitioned by ingest date so a large snapshot spreads over several
-    tasks and each merge reads only its own files; staging also counts each
-    snapshot's rows, and a snapshot of at most ``broadcast_rows`` rows is
-    merged without shuffling the table. Each merge then writes a
-    new version and logs it once the write has committed. Versions this run
-    supersedes are removed unless ``keep_versions``; the version current
-    when the run started is kept.
+def _month() -> Column:
+    return F.date_format("day", "yyyy-MM")
+
+
+def _profiles(snapshots: DataFrame) -> dict[dt.date, tuple[int, list[str]]]:
+    """Checksum and trading months of each snapshot: one entry per ingest date."""
+    row = F.xxhash64(F.to_json(F.struct(*CURATED_COLUMNS)))
+    found = snapshots.groupBy("ingest_date").agg(F.bit_xor(row).alias("checksum"), F.sort_array(F.collect_set(_month())).alias("months"))
+    return {r.ingest_date: (r.checksum, r.months) for r in found.collect()}
+
+
+def upsert_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, keep_versions: bool = False) -> DataFrame:
+    """Merge every snapshot of ``snapshots`` that the table at ``path`` lacks.
+
+    ``snapshots`` is the whole raw zone with one row per (ticker, day,
+    ingest_date), as :func:`snapshot_rows` gives. Snapshots merged earlier are
+    recognised by a checksum. Where one has changed, the months it covers or
+    covered are built anew from all merged snapshots, so keys it no longer
+    holds fall back to older ones. A merged date without any rows now counts
+    as unchanged, as an empty load never replaces a stored one.
+
+    Pending rows are staged once, by ingest date, so each merge reads only its
+    own files. Month folders that this run both wrote and superseded are
+    removed unless ``keep_versions``; those of earlier runs are kept.
     """
     log = merge_log(spark, path)
-    merged = {m.ingest_date for m in log}
-    pending = snapshots.select(*CURATED_COLUMNS)
+    merged = {m.ingest_date: m for m in log}
+    rows = snapshots.select(*CURATED_COLUMNS)
+    pending, changed = rows, {}
     if merged:
-        pending = pending.where(~F.col("ingest_date").isin(sorted(merged)))
+        seen = F.col("ingest_date").isin(list(merged))
+        now = _profiles(rows.where(seen))
+        changed = {d: profile for d, profile in now.items() if profile[0] != merged[d].checksum}
+        pending = rows.where(~seen)
     staging = f"{path}/_staging-{new_run_dir(spark, 's').rsplit('/', 1)[-1]}"
-    (
-        pending.repartitionByRange("ingest_date", "ticker", "day")
-        .write.mode("errorifexists")
-        .partitionBy("ingest_date")
-        .parquet(staging)
-    )
+    pending.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(staging)
     staged = spark.read.schema(CURATED).parquet(staging)
-    # One row per pending snapshot date: a calendar-bounded list.
-    sizes = {r.ingest_date: r["count"] for r in staged.groupBy("ingest_date").count().collect()}
-
-    current = read_version(spark, log[-1].version) if log else None
-    step = log[-1].step if log else 0
-    written: list[str] = []
-    # Every table row comes from a merged snapshot, so the newest merged date
-    # bounds the table's ingest dates without reading it.
-    newest_merged = max(merged) if merged else None
-    for d in sorted(sizes):
-        step += 1
-        version = version_path(path, step, d)
-        snapshot = staged.where(F.col("ingest_date") == F.lit(d))
-        merged_rows = merge_snapshot(
-            current,
-            snapshot,
-            broadcast_snapshot=sizes[d] <= broadcast_rows,
-            snapshot_is_newest=newest_merged is None or d > newest_merged,
-        )
-        write_version(merged_rows, version)
-        log_merge(spark, path, Merge(step, d, version))
-        newest_merged = d if newest_merged is None else max(newest_merged, d)
-        written.append(version)
-        current = read_version(spark, version)
+    profiles = _profiles(staged) | changed
+
+    written: set[str] = set()
+    for d in sorted(profiles):
+        checksum, months = profiles[d]
+        step = log[-1].step + 1 if log else 1
+        if d in changed:
+            months = sorted({*months, *merged[d].months})
+            known = _month().isin(months) & F.col("ingest_date").isin([m.ingest_date for m in log])
+            result = newest_rows(rows.where(known))
+        else:
+            folders = month_folders(path, log)
+            result = merge_snapshot(read_months(spark, [folders[m] for m in months if m in folders]), staged.where(F.col("ingest_date") == F.lit(d)))
+        merge = Merge(step, d, checksum, months, write_months(result, path, step))
+        log_merge(spark, path, merge)
+        log.append(merge)
+        written |= set(month_folders(path, [merge]).values())
 
     remove_own_folder(spark, staging)
+    current = month_folders(path, log)
     if not keep_versions:
-        for old in written[:-1]:
+        for old in written - set(current.values()):
             remove_own_folder(spark, old)
-    if current is None:
-        return spark.createDataFrame([], CURATED)
-    return current
+    return read_months(spark, list(current.values()))
 
 
 def upsert_curated_bars(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from quotelake.schemas import MEASURES, REFINED_COLUMNS
 from quotelake.sources.catalog import publish_table
 from quotelake.sources.tables import read_table
 from quotelake.sources.zones import RAW_COLUMNS, read_raw_zone, write_raw_zone
-from quotelake.workspace import new_run_dir
+from quotelake.workspace import kept, new_run_dir
 
 BAR_COLUMNS = ["download_id", "ticker", "date", *MEASURES]
 
@@ -58,24 +58,24 @@ def download_bars(reqs: DataFrame, flat: DataFrame, wide: DataFrame, intraday: D
         F.col("Close").alias("close"),
         F.col("Volume").cast("double").alias("volume"),
     ).unionByName(flat_tidy.where(F.col("bar_start").isNotNull()).select("download_id", "ticker", "bar_start", *MEASURES))
-    bars = (
-        flat_daily.unionByName(roll_to_days(sub_daily).select(*BAR_COLUMNS))
-        .unionByName(conform.unpivot_wide(wide).select(*BAR_COLUMNS))
-    )
-    return requests.select_requested(bars, symbols)
+    daily = requests.select_requested(flat_daily.unionByName(conform.unpivot_wide(wide).select(*BAR_COLUMNS)), symbols)
+    # Unwanted symbols go before the roll-up.
+    rolled = roll_to_days(requests.select_requested(sub_daily, symbols))
+    return daily.select(*BAR_COLUMNS).unionByName(rolled.select(*BAR_COLUMNS))
 
 
 def request_snapshots(reqs: DataFrame, flat: DataFrame, wide: DataFrame, intraday: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(snapshot rows of valid requests, one outcome row per request).
 
     Outcomes: rejected (failed validation), no_data (empty snapshot),
-    replaced (a later request stored the same ingest date) or stored.
+    replaced (a later request stored the same ingest date) or stored. The
+    snapshots are built once and kept, as stored rows and outcomes need them.
     """
     validated = requests.validate_requests(reqs).join(reqs.select("request_id", "requested_at"), "request_id")
     ok = validated.where(F.col("status") == "ok").select("request_id", "resolved_ingest_date", "requested_at")
-    rows = download_bars(reqs, flat, wide, intraday).join(
-        ok.withColumnRenamed("request_id", "download_id"), "download_id"
-    )
+    valid = reqs.join(ok, "request_id", "left_semi")
+    bars = download_bars(valid, flat, wide, intraday)
+    rows = kept(bars.join(ok.withColumnRenamed("request_id", "download_id"), "download_id"), "snapshots")
     counts = rows.groupBy("download_id").agg(F.count(F.lit(1)).alias("snapshot_rows"))
     order = F.struct("requested_at", "request_id")
     winners = (
@@ -126,12 +126,13 @@ def ingest_requests_into(spark: SparkSession, base_dir: str, raw_zone: str, repo
     stored, outcomes = request_snapshots(reqs, flat, wide, intraday)
     write_raw_zone(stored.select(*RAW_COLUMNS), raw_zone)
     outcomes.write.mode("overwrite").parquet(f"{reports}/outcomes")
-    outcomes.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{reports}/rejected")
+    written = spark.read.schema(outcomes.schema).parquet(f"{reports}/outcomes")
+    written.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{reports}/rejected")
     missing = requests.missing_symbols(
         requests.validate_requests(reqs), requests.normalize_symbols(reqs), flat, conform.unpivot_wide(wide), intraday
     )
     missing.write.mode("overwrite").parquet(f"{reports}/missing_symbols")
-    return spark.read.schema(outcomes.schema).parquet(f"{reports}/outcomes")
+    return written
 
 
 def ingest_all_requests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,26 +1,25 @@
-"""Storage of the curated bar table: one folder per merge, plus a merge log.
+"""Storage of the curated bar table: trading months, each in versions, and a merge log.
 
 Layout under the table's folder::
 
-    v-<step>-<ingest date>/        the whole table after merge number <step>
-    _merges/<step>-<ingest date>   log entry: an empty folder per merge
+    v-<step>/month=<yyyy-MM>/   the months that merge number <step> rewrote
+    merges/<step>               log entry of the merge, one JSON object
 
-A merge writes its version folder first and adds its log entry after the
-write has committed, so the log only ever names complete versions. The
-newest logged step is the current table and its ingest date is the last
-merged one; a run that stops part-way resumes after it. The log outlives
-superseded versions, so it always tells which snapshots are merged.
-Versions are never rewritten in place, so readers of one version are never
-disturbed by the next merge.
+A merge writes its months first and adds its log entry after the write has
+committed, so the log only ever names complete months. The table is the newest
+logged version of every month; a run that stops part-way resumes after the last
+entry. Months are never rewritten in place, so readers aren't disturbed by the
+next merge.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from quotelake.schemas import MEASURES
@@ -30,60 +29,71 @@ CURATED = StructType(
     + [StructField(m, DoubleType(), True) for m in MEASURES]
     + [StructField("ingest_date", DateType(), True)]
 )
-
-_LOG_ENTRY = re.compile(r"(\d{6})-(\d{4}-\d{2}-\d{2})")
+_LOG = "step int, ingest_date date, checksum long, months array<string>, held array<string>"
 
 
 class Merge(NamedTuple):
+    """A merge: the months its snapshot touches, and those that had rows afterwards."""
+
     step: int
     ingest_date: dt.date
-    version: str
+    checksum: int
+    months: list[str]
+    held: list[str]
 
 
 def merge_log(spark: SparkSession, path: str) -> list[Merge]:
     """Every logged merge of the table at ``path``, oldest first.
 
-    A listing of the log folder: one entry per merged snapshot, so it grows
-    with the number of ingest dates (a calendar bound), not with the data.
+    One entry per merged snapshot, so it grows with the number of ingest dates
+    (a calendar bound), not with the data.
     """
-    fs, log = _filesystem(spark, f"{path}/_merges")
+    fs, log = _filesystem(spark, f"{path}/merges")
     if not fs.exists(log):
         return []
-    merges = []
-    for status in fs.listStatus(log):
-        m = _LOG_ENTRY.fullmatch(status.getPath().getName())
-        if m:
-            step, day = int(m.group(1)), dt.date.fromisoformat(m.group(2))
-            merges.append(Merge(step, day, version_path(path, step, day)))
-    return sorted(merges, key=lambda m: m.step)
+    return sorted(Merge(*row) for row in spark.read.schema(_LOG).json(f"{path}/merges").collect())
 
 
 def log_merge(spark: SparkSession, path: str, merge: Merge) -> None:
-    """Add the log entry of a merge whose version has committed."""
-    fs, entry = _filesystem(spark, f"{path}/_merges/{merge.step:06d}-{merge.ingest_date.isoformat()}")
-    if not fs.mkdirs(entry):
+    """Add the log entry of a merge whose months have committed."""
+    fs, draft = _filesystem(spark, f"{path}/merges/_{merge.step:06d}")
+    _, entry = _filesystem(spark, f"{path}/merges/{merge.step:06d}")
+    out = fs.create(draft)
+    out.writeBytes(json.dumps(merge._asdict(), default=dt.date.isoformat))
+    out.close()
+    if not fs.rename(draft, entry):
         raise OSError(f"could not log merge {merge.step} at {path}")
 
 
+def month_folders(path: str, log: list[Merge]) -> dict[str, str]:
+    """The folder that holds each month of the table as of the last merge in ``log``."""
+    newest = {month: merge for merge in log for month in merge.months}
+    return {month: f"{path}/v-{merge.step:06d}/month={month}" for month, merge in newest.items() if month in merge.held}
+
+
 def _filesystem(spark: SparkSession, path: str):
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def version_path(path: str, step: int, ingest_date: dt.date) -> str:
-    return f"{path}/v-{step:06d}-{ingest_date.isoformat()}"
-
+def write_months(df: DataFrame, path: str, step: int) -> list[str]:
+    """Write the months of one merge; a retried merge replaces its own attempt.
 
-def write_version(df: DataFrame, version: str) -> None:
-    """Write one complete version; a retried merge replaces its own attempt."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(version)
+    Returns the months that have rows.
+    """
+    version = f"{path}/v-{step:06d}"
+    df.withColumn("month", F.date_format("day", "yyyy-MM")).hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(version)
+    fs, folder = _filesystem(df.sparkSession, version)
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(name.removeprefix("month=") for name in names if name.startswith("month="))
 
 
-def read_version(spark: SparkSession, version: str) -> DataFrame:
-    return spark.read.schema(CURATED).parquet(version)
+def read_months(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The rows of month folders, none for an empty list."""
+    return spark.read.schema(CURATED).parquet(*folders) if folders else spark.createDataFrame([], CURATED)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame | None:
     """The current curated table at ``path``, or None before the first merge."""
     log = merge_log(spark, path)
-    return read_version(spark, log[-1].version) if log else None
+    return read_months(spark, list(month_folders(path, log).values())) if log else None

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,6 +29,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/quotelake/{job}/{uuid.uuid4().hex}"
 
 
+def kept(df: DataFrame, job: str) -> DataFrame:
+    """The same rows, written once to a fresh folder of ``job`` and read from there."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging, superseded versions)."""
     jvm = spark.sparkContext._jvm

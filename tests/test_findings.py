@@ -9,7 +9,7 @@ import pytest
 
 from quotelake.functions.dates import truncate_to_day
 from quotelake.operators.analytics import ema_close, moving_average_crossovers
-from quotelake.operators.models import bar_anomaly_scores, next_close_direction
+from quotelake.operators.models import bar_anomaly_scores, next_close_direction, volume_forecast
 from quotelake.plans.lake import compact_raw_zone
 from quotelake.schemas import RAW_ZONE
 from quotelake.sources.zones import write_raw_zone
@@ -96,3 +96,9 @@ def test_stream_keeps_bars_in_order_and_drops_only_late_ones(spark):
         arrive(*hours)
     got = {r.bucket.hour: r.bars for r in spark.read.parquet(f"{run}/work/hourly").collect()}
     assert got == {1: 1, 2: 1, 3: 1, 8: 1, 9: 1}
+
+
+def test_a_symbol_with_a_single_bar_gets_a_forecast(spark):
+    history = bars(spark, [10.0] * 30).unionByName(bars(spark, [5.0], ticker="NEW"))
+    found = {r.ticker: r.forecast_volume for r in volume_forecast(history).collect()}
+    assert found["A"] == pytest.approx(100.0, rel=0.01) and found["NEW"] == pytest.approx(100.0, rel=0.01)
