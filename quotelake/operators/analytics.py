@@ -9,6 +9,8 @@ top-k on the map side before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,6 +81,32 @@ def moving_average_crossovers(latest: DataFrame, fast: int = 5, slow: int = 20)
     )
 
 
+def crossover_backtest(latest: DataFrame, fast: int = 5, slow: int = 20, margin: float = 1e-9) -> DataFrame:
+    """What holding a symbol only after days with its fast average above the slow
+    one would have earned, against holding it throughout.
+
+    A day's own close never decides whether it is held. Days without a finite,
+    positive close are left out first.
+    """
+    w = _by_ticker()
+    fast_mean = F.avg("close").over(w.rowsBetween(-(fast - 1), 0))
+    slow_mean = F.avg("close").over(w.rowsBetween(-(slow - 1), 0))
+    days = (
+        latest.where((F.col("close") > 0) & (F.col("close") < float("inf")))
+        .select("ticker", "day", "close", (fast_mean - slow_mean > margin * slow_mean).alias("above"))
+        .withColumn("held", F.coalesce(F.lag("above").over(w), F.lit(False)))
+        .withColumn("entry", F.col("held") & ~F.coalesce(F.lag("held").over(w), F.lit(False)))
+        .withColumn("growth", F.col("close") / F.lag("close").over(w))
+    )
+    return days.groupBy("ticker").agg(
+        F.count("*").alias("days"),
+        F.count_if("held").alias("days_held"),
+        F.count_if("entry").alias("entries"),
+        F.coalesce(F.product(F.when(F.col("held"), F.col("growth"))), F.lit(1.0)).alias("strategy_growth"),
+        (F.max_by("close", "day") / F.min_by("close", "day")).alias("hold_growth"),
+    )
+
+
 def top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` biggest gainers and losers per day; ties to the smaller ticker."""
     moves = returns.where(F.col("simple_return").isNotNull()).select("day", "ticker", "simple_return")
@@ -133,6 +161,23 @@ def missing_trading_days(latest: DataFrame) -> DataFrame:
     )
 
 
+def backfill_plan(latest: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """Symbols with holes up to ``as_of``, and the download period that covers them.
+
+    A hole is a missing trading day or a bar without a close. The period is the
+    smallest number of months before ``as_of`` that reaches past the first hole.
+    """
+    end = F.lit(as_of).cast("date")
+    holes = missing_trading_days(latest).unionByName(latest.where(F.col("close").isNull()).select("ticker", "day"))
+    plan = holes.where(F.col("day") <= end).groupBy("ticker").agg(
+        F.min("day").alias("first_gap"), F.max("day").alias("last_gap"), F.count("*").alias("gap_days")
+    )
+    months = (F.year(end) - F.year("first_gap")) * 12 + F.month(end) - F.month("first_gap")
+    # That many months back is a day in the first hole's own month: one more if it isn't before the hole.
+    reached = F.add_months(end, -months) < F.col("first_gap")
+    return plan.withColumn("period", F.concat(F.when(reached, months).otherwise(months + 1).cast("string"), F.lit("mo")))
+
+
 def volume_spikes(latest: DataFrame, lookback: int = 20, min_history: int = 10, factor: float = 3.0) -> DataFrame:
     """Days whose volume exceeds ``factor`` times the median of the previous
     ``lookback`` volumes (at least ``min_history`` of them non-null)."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -94,6 +94,24 @@ def latest_bars(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     ).select("ticker", "day", *MEASURES, "ingest_date", "n_snapshots")
 
 
+def bar_versions(raw: DataFrame) -> DataFrame:
+    """Every value a daily bar ever had, with the ingest dates it was current for.
+
+    A version starts at the first snapshot that holds the bar and wherever a
+    measure differs from the snapshot before (nulls are equal). It ends where
+    the next one starts; the last has no end. A snapshot without the bar
+    changes nothing.
+    """
+    w = Window.partitionBy("ticker", "day").orderBy("ingest_date")
+    measures = F.struct(*MEASURES)
+    return (
+        snapshot_bars(raw)
+        .withColumn("same", F.lag(measures).over(w).eqNullSafe(measures))
+        .where(~F.col("same"))
+        .select("ticker", "day", F.col("ingest_date").alias("valid_from"), F.lead("ingest_date").over(w).alias("valid_to"), *MEASURES)
+    )
+
+
 def bars_as_of(raw: DataFrame, as_of: dt.date) -> DataFrame:
     """Daily bars as they were known on ``as_of`` (no snapshot count)."""
     return latest_bars(raw, as_of).drop("n_snapshots")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.dates import LOOSE_YMD, epoch_to_day
 from quotelake.functions.periods import DEFAULT_INTERVAL, DEFAULT_PERIOD, valid_interval, valid_period
 from quotelake.functions.text import strip_space
+from quotelake.operators.bars import ingest_date_of
 
 STATUSES = ("no_symbols", "bad_date", "bad_period", "bad_interval", "ok")
 
@@ -135,6 +136,22 @@ def symbol_request_counts(requests: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_coverage(requests: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per ingest date, the share of the symbols asked for that its snapshot holds.
+
+    Only valid requests count. Repeated requests and rows change nothing, as
+    both sides are made distinct before they meet.
+    """
+    status, resolved, _ = request_checks()
+    valid = requests.where(status == "ok")
+    asked = valid.select(resolved.alias("ingest_date"), F.explode(clean_symbol_array()).alias("ticker")).distinct()
+    stored = raw.select(ingest_date_of(raw).alias("ingest_date"), "ticker").distinct().withColumn("stored", F.lit(True))
+    counts = asked.join(stored, ["ingest_date", "ticker"], "left").groupBy("ingest_date").agg(
+        F.count("*").alias("requested_symbols"), F.count("stored").alias("stored_symbols")
+    )
+    return counts.withColumn("coverage", F.col("stored_symbols") / F.col("requested_symbols"))
+
+
 def frequent_symbols_approx(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Symbols named in at least ``min_share`` of requests.
 

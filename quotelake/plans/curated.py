@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.curated import CURATED_COLUMNS, merge_snapshot, newest_rows, snapshot_rows
 from quotelake.plans.daily import _latest_cte
-from quotelake.sources.curated import CURATED, Merge, log_merge, merge_log, month_folders, read_months, write_months
+from quotelake.sources.curated import CURATED, Merge, log_merge, merge_log, month_folders, read_curated_on, read_months, write_months
 from quotelake.sources.tables import read_table
 from quotelake.workspace import new_run_dir, remove_own_folder
 
 
+#: The day whose view of the table is audited by default.
+AUDIT_DAY = dt.date(2025, 9, 30)
+
+
 def _month() -> Column:
     return F.date_format("day", "yyyy-MM")
 
@@ -91,8 +95,20 @@ def upsert_curated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_snapshots(spark, snapshot_rows(read_table(spark, base_dir, "raw_bars")), path)
 
 
+def curated_bars_at_step(spark: SparkSession, base_dir: str, day: dt.date = AUDIT_DAY) -> DataFrame:
+    """What a reader of the curated table saw on a past day, from its kept versions."""
+    path = new_run_dir(spark, "curated_history")
+    upsert_snapshots(spark, snapshot_rows(read_table(spark, base_dir, "raw_bars")), path, keep_versions=True)
+    return read_curated_on(spark, path, day)
+
+
 # The curated table equals the current bars without the snapshot count.
 UPSERT_CURATED_BARS_SQL = (
     _latest_cte()
     + "\nSELECT ticker, day, open, high, low, close, volume, ingest_date FROM latest WHERE ingest_date IS NOT NULL"
 )
+
+CURATED_BARS_AT_STEP_SQL = (
+    _latest_cte(f"WHERE ingest_date <= DATE '{AUDIT_DAY.isoformat()}'")
+    + "\nSELECT ticker, day, open, high, low, close, volume, ingest_date FROM latest"
+)

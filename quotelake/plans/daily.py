@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators import analytics
+from quotelake.operators.bars import bar_versions, ingest_date_of
 from quotelake.operators.bars import bars_as_of as bars_as_of_op
 from quotelake.operators.bars import latest_bars as latest_bars_op
 from quotelake.sources.tables import read_table
+from quotelake.workspace import new_run_dir
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -34,6 +37,11 @@ def bars_as_of(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> Da
     return bars_as_of_op(read_table(spark, base_dir, "raw_bars"), as_of)
 
 
+def bar_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value each daily bar ever had, for audits and backtests without hindsight."""
+    return bar_versions(read_table(spark, base_dir, "raw_bars"))
+
+
 def daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Close-to-close return of each symbol per trading day."""
     return analytics.daily_returns(_latest(spark, base_dir))
@@ -49,6 +57,11 @@ def moving_average_crossovers(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.moving_average_crossovers(_latest(spark, base_dir))
 
 
+def crossover_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What trading the five-day over twenty-day average would have earned per symbol."""
+    return analytics.crossover_backtest(_latest(spark, base_dir))
+
+
 def top_movers_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five biggest gainers and losers per trading day."""
     return analytics.top_movers(analytics.daily_returns(_latest(spark, base_dir)))
@@ -64,6 +77,16 @@ def missing_trading_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.missing_trading_days(_latest(spark, base_dir))
 
 
+def backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Symbols with holes in their history, and how far back to download them again."""
+    raw = read_table(spark, base_dir, "raw_bars")
+    # Finding holes reads the bars several times, so they are derived once.
+    bars, staged = latest_bars_op(raw).select("ticker", "day", "close"), new_run_dir(spark, "backfill")
+    bars.write.parquet(f"{staged}/bars")
+    newest = raw.agg(F.max(ingest_date_of(raw))).first()[0]
+    return analytics.backfill_plan(spark.read.schema(bars.schema).parquet(f"{staged}/bars"), newest)
+
+
 def volume_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days with volume above three times the median of the previous twenty."""
     return analytics.volume_spikes(_latest(spark, base_dir))
@@ -212,6 +235,55 @@ SELECT s.ticker, c.day FROM spans s JOIN cal c ON c.day > s.f AND c.day < s.l
 WHERE NOT EXISTS (SELECT 1 FROM latest x WHERE x.ticker = s.ticker AND x.day = c.day)"""
 )
 
+BACKFILL_PLAN_SQL = (
+    _latest_cte()
+    + """,
+cal AS (SELECT DISTINCT day FROM latest),
+spans AS (SELECT ticker, min(day) AS f, max(day) AS l FROM latest GROUP BY ticker),
+m AS (SELECT max(CAST(strptime(data_ingestao, '%Y-%m-%d') AS DATE)) AS m FROM raw_bars),
+holes AS (
+  SELECT s.ticker, c.day FROM spans s JOIN cal c ON c.day > s.f AND c.day < s.l
+  WHERE NOT EXISTS (SELECT 1 FROM latest x WHERE x.ticker = s.ticker AND x.day = c.day)
+  UNION ALL SELECT ticker, day FROM latest WHERE close IS NULL
+),
+g AS (SELECT ticker, min(day) AS first_gap, max(day) AS last_gap, count(*) AS gap_days
+      FROM holes, m WHERE day <= m.m GROUP BY ticker)
+SELECT g.ticker, first_gap, last_gap, gap_days, min(n) || 'mo' AS period
+FROM g, m, range(1, 1200) r(n) WHERE m.m - to_months(CAST(n AS INTEGER)) < first_gap GROUP BY ALL"""
+)
+
+CROSSOVER_BACKTEST_SQL = (
+    _latest_cte()
+    + """,
+ma AS (
+  SELECT ticker, day, close, lag(close) OVER w AS before,
+         avg(close) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS ma5,
+         avg(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ma20
+  FROM latest WHERE close > 0 AND close < 'inf'::DOUBLE WINDOW w AS (PARTITION BY ticker ORDER BY day)
+),
+h AS (SELECT *, coalesce(lag(ma5 - ma20 > 1e-9 * ma20) OVER (PARTITION BY ticker ORDER BY day), false) AS held FROM ma),
+e AS (SELECT *, held AND NOT coalesce(lag(held) OVER (PARTITION BY ticker ORDER BY day), false) AS entry FROM h)
+SELECT ticker, count(*) AS days, count(*) FILTER (WHERE held) AS days_held, count(*) FILTER (WHERE entry) AS entries,
+       coalesce(product(close / before) FILTER (WHERE held), 1) AS strategy_growth,
+       arg_max(close, day) / arg_min(close, day) AS hold_growth
+FROM e GROUP BY ticker"""
+)
+
+BAR_VERSION_HISTORY_SQL = f"""
+WITH {DECODED_SQL},
+snap AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, day, ingest_date ORDER BY {_PICK_ORDER}) AS rn FROM decoded
+),
+seq AS (
+  SELECT *, lag(ingest_date) OVER w AS earlier, lag(open) OVER w AS o, lag(high) OVER w AS h, lag(low) OVER w AS l,
+         lag(close) OVER w AS c, lag(volume) OVER w AS v
+  FROM (SELECT * FROM snap WHERE rn = 1) WINDOW w AS (PARTITION BY ticker, day ORDER BY ingest_date)
+)
+SELECT ticker, day, ingest_date AS valid_from,
+       lead(ingest_date) OVER (PARTITION BY ticker, day ORDER BY ingest_date) AS valid_to, open, high, low, close, volume
+FROM seq WHERE earlier IS NULL OR open IS DISTINCT FROM o OR high IS DISTINCT FROM h OR low IS DISTINCT FROM l
+  OR close IS DISTINCT FROM c OR volume IS DISTINCT FROM v"""
+
 VOLUME_SPIKES_SQL = (
     _latest_cte()
     + """,

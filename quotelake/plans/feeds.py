@@ -110,6 +110,11 @@ def symbol_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.symbol_request_counts(_requests(spark, base_dir))
 
 
+def snapshot_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ingest date, the share of requested symbols that the stored snapshot holds."""
+    return requests.snapshot_coverage(_requests(spark, base_dir), read_table(spark, base_dir, "raw_bars"))
+
+
 def frequent_symbols_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Symbols named in at least one percent of requests."""
     return requests.frequent_symbols_approx(_requests(spark, base_dir))
@@ -182,6 +187,16 @@ SELECT s.ticker, count(*) AS requests, count(*) FILTER (WHERE v.status = 'ok') A
 FROM symbols s JOIN validated v ON s.request_id = v.request_id GROUP BY s.ticker"""
 )
 
+SNAPSHOT_COVERAGE_SQL = (
+    _VALIDATED_CTE
+    + """,
+asked AS (SELECT DISTINCT v.resolved_ingest_date AS ingest_date, s.ticker
+          FROM validated v JOIN symbols s ON s.request_id = v.request_id WHERE v.status = 'ok'),
+stored AS (SELECT DISTINCT CAST(strptime(data_ingestao, '%Y-%m-%d') AS DATE) AS ingest_date, ticker FROM raw_bars)
+SELECT a.ingest_date, count(*) AS requested_symbols, count(s.ticker) AS stored_symbols, count(s.ticker) / count(*) AS coverage
+FROM asked a LEFT JOIN stored s ON s.ingest_date = a.ingest_date AND s.ticker = a.ticker GROUP BY a.ingest_date"""
+)
+
 SELECT_REQUESTED_SYMBOLS_SQL = (
     _SYMBOLS_CTE
     + """

@@ -93,6 +93,20 @@ def read_months(spark: SparkSession, folders: list[str]) -> DataFrame:
     return spark.read.schema(CURATED).parquet(*folders) if folders else spark.createDataFrame([], CURATED)
 
 
+def read_curated_on(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
+    """The table as it stood after the merge of the newest ingest date up to ``day``.
+
+    No rows if nothing had been merged by then. Fails if a month's version of
+    that time is no longer kept.
+    """
+    log = merge_log(spark, path)
+    dates = [m.ingest_date for m in log]
+    known = [d for d in dates if d <= day]
+    # The first merge of that date: a later one is a snapshot stored again.
+    steps = log[: dates.index(max(known)) + 1] if known else []
+    return read_months(spark, list(month_folders(path, steps).values()))
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame | None:
     """The current curated table at ``path``, or None before the first merge."""
     log = merge_log(spark, path)
