@@ -1,9 +1,11 @@
 """Find licence notices by word-bigram overlap with known wordings.
 
-A line and a template are compared after normalising: lower case, and anything
-but letters and digits parts words. Their Dice coefficient is twice the distinct
-bigrams they share over the bigrams of both. A line whose bigram count lies
-outside what the threshold allows for a template is never compared with it.
+Texts and templates are compared after normalising: lower case, and anything
+but letters and digits parts words, line breaks too. So a notice may be wrapped
+over lines or stand between other sentences. The Dice coefficient of a run of
+words and a template is twice the distinct bigrams they share over the bigrams
+of both, where repeats of a template's bigram count once. The likest run begins and ends with a bigram of the template, and its
+bigram count lies within what the threshold allows, so no others are compared.
 Everything runs as Spark expressions.
 """
 
@@ -20,6 +22,8 @@ from quotelake.llm.tables import documents
 
 #: Least Dice coefficient of a match.
 LIKE = 0.8
+#: A character that parts words.
+PARTS = r"[^\p{L}\p{N}]"
 #: Usual wordings of licence notices, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -51,43 +55,90 @@ def _bigrams(text: str) -> list[str]:
     return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def _line_bigrams(line: Column) -> Column:
-    words = F.split(line, " ")
-    others = F.size(words) - 1
-    return F.zip_with(F.slice(words, 1, others), F.slice(words, 2, others), lambda a, b: F.concat_ws(" ", a, b))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _hits(text: Column, grams: list[str]) -> Column:
+    """The places, counted in words, at which ``text`` has one of ``grams``."""
+    normal = F.trim(F.lower(F.regexp_replace(text, f"{PARTS}+", " ")))
+
+    def found(words: Column) -> Column:
+        others = F.size(words) - 1
+        pairs = F.zip_with(F.slice(words, 1, others), F.slice(words, 2, others), lambda a, b: F.concat_ws(" ", a, b))
+        return F.filter(F.transform(pairs, lambda gram, at: F.when(gram.isin(grams), F.struct(at.alias("at"), gram.alias("gram")))), lambda hit: hit.isNotNull())
+
+    return _with(F.split(normal, " "), found)
+
+
+def _runs(hits: Column, name: str, template: list[str], like: float) -> Column:
+    """For each place at which a run can begin that is like the template, the likest one."""
+    size = len(set(template))
+    # Bigram counts with which a run can be like enough; it shares no more bigrams than it has.
+    least, most = math.ceil(size * like / (2 - like)), math.floor(len(template) * (2 - like) / like)
+
+    def likest(near: Column) -> Column:
+        def run(last: Column, i: Column) -> Column:
+            length = last["at"] - near[0]["at"] + 1
+            shared = F.size(F.array_distinct(F.slice(near["gram"], 1, i + 1)))
+            dice = 2.0 * shared / (length - (i + 1) + shared + size)
+            return F.struct(dice.alias("dice"), F.lit(name).alias("license"), length.alias("length"), (-near[0]["at"]).alias("before"))
+
+        return F.when(F.size(F.array_distinct(near["gram"])) >= least, F.array_max(F.transform(near, run)))
+
+    def begun(own: Column) -> Column:
+        def at(first: Column, i: Column) -> Column:
+            return _with(F.filter(F.slice(own, i + 1, most), lambda hit: hit["at"] < first["at"] + most), likest)
+
+        return F.filter(F.transform(own, at), lambda run: run["dice"] >= like)
+
+    own = F.filter(hits, lambda hit: hit["gram"].isin(template))
+    return F.when(F.size(F.array_intersect(hits["gram"], F.array(*map(F.lit, template)))) >= least, _with(own, begun))
+
+
+def _apart(runs: Column) -> Column:
+    """The likest runs of which no two share a word."""
+
+    def add(kept: Column, run: Column) -> Column:
+        # Runs of n bigrams have n + 1 words.
+        shared = F.exists(kept, lambda k: (-k["before"] <= run["length"] - run["before"]) & (-run["before"] <= k["length"] - k["before"]))
+        return F.when(shared, kept).otherwise(F.concat(kept, F.array(run)))
+
+    return F.aggregate(F.sort_array(runs, asc=False), F.slice(runs, 1, 0), add)
+
+
+def _notices(text: Column, runs: Column) -> Column:
+    """Where each run stands in ``text``, and its words as they are written there."""
+
+    def notices(pieces: Column) -> Column:
+        def notice(run: Column) -> Column:
+            before = F.concat(F.regexp_extract(text, f"^{PARTS}*", 0), F.array_join(F.slice(pieces, 1, -run["before"]), ""))
+            line = F.length(before) - F.length(F.replace(before, F.lit("\n"), F.lit("")))
+            written = F.regexp_replace(F.array_join(F.slice(pieces, 1 - run["before"], run["length"] + 1), ""), r"\s+$", "")
+            return F.struct(line.alias("line"), run["license"].alias("license"), run["dice"].alias("dice"), written.alias("notice"))
+
+        return F.transform(runs, notice)
+
+    return F.when(F.size(runs) > 0, _with(F.regexp_extract_all(text, F.lit(rf"[\p{{L}}\p{{N}}]+{PARTS}*"), F.lit(0)), notices))
 
 
 def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] = TEMPLATES, like: float = LIKE) -> DataFrame:
-    """(key, line, license, dice, notice) for every line that matches a template.
+    """(key, line, license, dice, notice) for every run of words that matches a template.
 
-    ``line`` counts from 0. A line goes to the template it is most like, ties
-    to the last identifier in order. Null and empty texts have no notices;
-    repeated rows give repeated results. Lines are read whole, however long.
+    ``line`` is the one in which the notice begins, from 0. Of runs that share
+    words the likest counts, ties to the last identifier in order, then to the
+    longest. Null and empty texts have no notices; repeated rows give repeated
+    results. Texts are read whole, however long.
     """
     known = [(name, grams) for name, wording in templates if (grams := _bigrams(wording))]
+    every = sorted({gram for _, grams in known for gram in grams})
+
+    def found(hits: Column) -> Column:
+        runs = F.flatten(F.array_compact(F.array(*(_runs(hits, name, grams, like) for name, grams in known))))
+        return _with(_with(runs, _apart), lambda kept: _notices(F.col(text), kept))
 
-    def reach(n: int) -> range:
-        """Bigram counts with which a line can be like enough to n bigrams."""
-        return range(math.ceil(n * like / (2 - like)), math.floor(n * (2 - like) / like) + 1)
-
-    sizes = sorted({n for _, grams in known for n in reach(len(grams))})
-    lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "notice"))
-    normal = F.trim(F.regexp_replace(F.lower("notice"), r"[^\p{L}\p{N}]+", " "))
-    spaces = F.length("normal") - F.length(F.replace("normal", F.lit(" "), F.lit("")))
-    near = lines.withColumn("normal", normal).where(spaces.isin(sizes)).withColumn("grams", _line_bigrams(F.col("normal")))
-    scored = near.withColumn("best", _best(known, reach))
-    return scored.where(F.col("best.dice") >= like).select(F.col("key").alias(key), "line", "best.license", "best.dice", "notice")
-
-
-def _best(known: list[tuple[str, list[str]]], reach: Callable[[int], range]) -> Column:
-    """The licence most like ``grams``, of those within reach of its size."""
-    size = F.size("grams")
-    likeness = []
-    for name, template in known:
-        within = size.between(reach(len(template))[0], reach(len(template))[-1])
-        dice = 2.0 * F.size(F.array_intersect("grams", F.array(*map(F.lit, template)))) / (size + len(template))
-        likeness.append(F.when(within, F.struct(dice.alias("dice"), F.lit(name).alias("license"))))
-    return F.greatest(*likeness)
+    return docs.select(F.col(key), F.inline(_with(_hits(F.col(text), every), found)))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 import struct
+import textwrap
 
 import numpy as np
 import pytest
@@ -152,6 +153,16 @@ def test_license_notices_match_a_plain_comparison(spark):
     assert got == {(0, "MIT"), (1, "MIT"), (3, "GPL-3.0")}
 
 
+def test_license_notices_wrapped_or_inside_a_paragraph_are_found(spark):
+    wordings = [(name, wording) for name, wording in licenses.TEMPLATES if len(wording) > 100]
+    wrapped = [(i, f"{prose(i, 9)}\n\n# {textwrap.fill(wording, 76)}\n{prose(-i, 9)}", None, None) for i, (_, wording) in enumerate(wordings)]
+    inside = (99, f"{prose(1, 9)}. Released under the MIT License. {prose(2, 9)}.\n{prose(3, 9)} Licensed under CC BY-SA 4.0. Licensed under the BSD 2-Clause License.", None, None)
+    got = [(r.doc_id, r.line, r.license, r.notice) for r in licenses.license_notices(spark.createDataFrame([*wrapped, inside], DOCS)).collect()]
+    want = [(i, 2, name, textwrap.fill(wording, 76)) for i, (name, wording) in enumerate(wordings)]
+    want += [(99, 0, "MIT", "Released under the MIT License."), (99, 1, "CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), (99, 1, "BSD-2-Clause", "Licensed under the BSD 2-Clause License.")]
+    assert sorted(got) == sorted(want)
+
+
 def test_languages_of_held_out_documents(spark):
     words = {"one": ["the", "thing", "andor"], "two": ["el", "niño", "casa"]}
     rows = [(i, " ".join(random.Random(i).choices(words[name], k=12)), name, None) for i in range(80) for name in [("one", "two")[i % 2]]]
