@@ -127,6 +127,20 @@ def test_secrets_by_form_and_an_unlabelled_lookalike(spark):
     assert sum("likely" in r.spans for r in got.values()) < 10
 
 
+def test_secrets_late_in_long_candidates_are_found():
+    # Keys and paths are made up for the test.
+    made = random.Random(4)
+
+    def candidates(i, size):
+        key = "".join(made.choices("0123456789abcdef", k=size))
+        text = f"{prose(i, 4)} room{i}/" + "/".join([*made.choices(WORDS, k=12), *[key] * (size > 0)]) + f" {prose(-i, 4)}"
+        return secrets._candidates(text, secrets.find_secrets(text))
+
+    model = secrets.learn_secrets([c for i in range(600) for c in candidates(i, 40 * (i % 2))])
+    assert sum(model.likely(candidates(i, 31)).any() for i in range(40)) >= 30
+    assert sum(model.likely(candidates(i, 0)).any() for i in range(40)) <= 2
+
+
 def test_subtracted_sketches_give_back_the_difference():
     source = np.random.default_rng(0)
     left = [source.integers(0, 1 << 63, n).astype(np.uint64) for n in (0, 5, 400, 3)]
