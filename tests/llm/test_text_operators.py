@@ -141,6 +141,16 @@ def test_secrets_late_in_long_candidates_are_found():
     assert sum(model.likely(candidates(i, 0)).any() for i in range(40)) <= 2
 
 
+def test_rare_secrets_are_recalled_at_low_probability():
+    # Keys are made up for the test. Nothing tells the few known ones from others.
+    made = random.Random(5)
+    rows = [{"known": i % 12 == 0, "before": "id ", "of": "".join(made.choices("0123456789abcdef", k=24)), "after": " "} for i in range(1200)]
+    model = secrets.learn_secrets(rows)
+    assert model.threshold < 0.5
+    assert model.likely([r for r in rows if r["known"]]).mean() > 0.9
+    assert 0 < model.precision < 0.5
+
+
 def test_subtracted_sketches_give_back_the_difference():
     source = np.random.default_rng(0)
     left = [source.integers(0, 1 << 63, n).astype(np.uint64) for n in (0, 5, 400, 3)]
