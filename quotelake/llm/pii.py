@@ -3,8 +3,8 @@
 Emails, IP addresses, card and phone numbers are found by their forms. They are
 the seeds of a bootstrap. The two words before a finding are a lexical pattern.
 A pattern is trusted by how much of what stands in it is trusted, and an
-identifier by the patterns it stands in. Spark scores this graph of patterns
-and instances in rounds. Other tokens with digits that stand in patterns of
+identifier by the other patterns it stands in. Spark scores this graph of
+patterns and instances in rounds. Other tokens with digits that stand in patterns of
 high confidence are reported as identifiers too.
 """
 
@@ -24,7 +24,7 @@ from quotelake.llm.tables import documents, in_parts, saved
 KINDS = ("email", "ip", "card", "phone")
 #: The kind of identifiers that only their context gives away.
 LEARNED = "identifier"
-#: Rounds of scoring; a pattern's least confidence; the seeds it must have held, counting each value once.
+#: Rounds of scoring; the least confidence of a pattern or identifier that counts; the trusted values a pattern must have held.
 ROUNDS, CONFIDENT, LEAST_SEEDS = 3, 0.8, 5
 JOB = "pii"
 
@@ -124,21 +124,36 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def trusted_patterns(places: DataFrame) -> DataFrame:
     """Patterns of high confidence, from rows of (pattern, instance, seed).
 
-    Copies of a document count once. A pattern's confidence is the mean of its
-    instances', with one more instance of none. An instance's is 1 for a seed,
-    else the mean of its patterns'.
+    Copies of a document count once. A pattern's confidence is the mean trust in
+    its instances, with one more instance of none. Trust is 1 in a seed, else the
+    mean confidence of the instance's other patterns, those that don't count as
+    0. Each round decides which more patterns count. They keep the confidence
+    they had then, so none draws on what rests on itself.
     """
     links = saved(places.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), JOB)
-    strong = links.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("pattern")
-    links = saved(links.join(strong, "pattern"), JOB)
-    own = F.when(F.col("seed"), 1.0)
-    trust: Column = F.coalesce(own, F.lit(0.0))
-    scored = links.withColumn("trust", trust)
+    instances = links.groupBy("instance").agg(F.max("seed").alias("known"), (F.count("*") - 1).alias("others"))
+    links = saved(links.drop("seed").join(instances, "instance"), JOB)
+    shared = ~F.col("known") & (F.col("others") > 0)
+    sizes = links.groupBy("pattern").agg(F.count("*").alias("size"), F.count_if("known").alias("seeds"), F.count_if(shared).alias("shared"))
+    # Other patterns can never count, and an instance of one pattern is never trusted unless it's a seed.
+    patterns = saved(sizes.where(F.col("seeds") + F.col("shared") >= LEAST_SEEDS), JOB)
+    links = saved(links.where(shared).join(patterns, "pattern", "left_semi"), JOB)
+
+    def counting(rows: DataFrame, trusted: Column, trust: Column) -> DataFrame:
+        confidence = F.round((F.col("seeds") + trust) / (F.col("size") + 1), 9)
+        enough = (F.col("seeds") + trusted >= LEAST_SEEDS) & (confidence >= CONFIDENT)
+        return saved(rows.where(enough).select("pattern", confidence.alias("confidence")), JOB)
+
+    found = counting(patterns, F.lit(0), F.lit(0.0))
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence"))
-        instances = links.join(patterns, "pattern").groupBy("instance").agg(F.avg("confidence").alias("confidence"))
-        scored = saved(links.join(instances, "instance").select("pattern", "instance", "seed", F.coalesce(own, "confidence").alias("trust")), JOB)
-    return scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("confidence")).where(F.col("confidence") >= CONFIDENT).select("pattern")
+        trust = links.join(found, "pattern").groupBy("instance").agg(F.sum("confidence").alias("sum"))
+        scored = links.join(trust, "instance").withColumn("trust", F.round(F.col("sum") / F.col("others"), 9))
+        gained = scored.groupBy("pattern").agg(F.count_if(F.col("trust") >= CONFIDENT).alias("trusted"), F.sum("trust").alias("trust"))
+        more = counting(patterns.join(found, "pattern", "left_anti").join(gained, "pattern"), F.col("trusted"), F.col("trust"))
+        if more.isEmpty():
+            break
+        found = found.unionByName(more)
+    return found.select("pattern")
 
 
 def _found(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:

@@ -114,6 +114,16 @@ def test_contexts_of_known_identifiers_find_unseen_ones(spark):
     assert "@" not in masked[3]
 
 
+def test_contexts_count_by_what_other_contexts_tell(spark):
+    # Pattern 1 has 100 seeds and 190 other values that stand nowhere else.
+    places = [(1, i, i < 100) for i in range(290)]
+    # Pattern 2 has 200 seeds and 9 other values, all that pattern 3 has; pattern 4 has 9 that stand in a weak pattern too.
+    places += [(2, 1000 + i, i < 200) for i in range(218)] + [(3, 1200 + i, False) for i in range(9)]
+    places += [(4, 1209 + i, False) for i in range(9)] + [(10 + i, 1209 + i, False) for i in range(9)]
+    got = pii.trusted_patterns(spark.createDataFrame(places, "pattern long, instance long, seed boolean"))
+    assert sorted(r.pattern for r in got.collect()) == [2, 3]
+
+
 def test_secrets_by_form_and_an_unlabelled_lookalike(spark):
     made = random.Random(2)
 
