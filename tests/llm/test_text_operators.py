@@ -55,6 +55,12 @@ def test_near_duplicate_components_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component.tolist()))
 
 
+def test_different_texts_that_share_a_key_stay(spark):
+    texts = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (2, prose(3)), (2, prose(3)), (3, prose(3)), (4, prose(4))]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame([(i, t, None, "x") for i, t in texts], DOCS))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted({texts[i] for i in (0, 2, 3, 6)})
+
+
 def test_mix_meets_targets_and_is_repeatable(docs):
     got = mixing.mix(docs).collect()
     again = {r.doc_id: r.taken for r in mixing.mix(docs.repartition(5)).collect()}
