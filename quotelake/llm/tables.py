@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,6 +30,22 @@ def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, AT_ONCE)
 
 
+#: Bytes of text that a worker decodes at a time; a longer text comes alone.
+BYTES_AT_ONCE = 1 << 21
+
+
+def in_text_parts(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches by the bytes of column ``text``, so that memory follows the longest text alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """The same rows, written once to the shared folder and read from there.
 

@@ -50,12 +50,19 @@ class Encoder(dict):
         self.special = [token["content"] for token in vocabulary["added_tokens"]]
         byte = _byte_characters()
         ranks = {bytes(byte[c] for c in word): i for word, i in vocabulary["model"]["vocab"].items() if word not in self.special}
+        self.ranks = ranks
         self.merger = tiktoken.Encoding("merger", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         return Tokenizer.from_file(self.path)
 
+    @cached_property
+    def tokens(self) -> list[bytes]:
+        """The bytes of each id; none for special tokens."""
+        known = {i: token for token, i in self.ranks.items()}
+        return [known.get(i, b"") for i in range(max(known) + 1 + len(self.special))]
+
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
@@ -65,4 +72,8 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.special):  # special tokens also part white space
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> bytes:
+        """The same, with special tokens' strings as plain text."""
         return b"".join(map(self.__getitem__, STRETCH.findall(text)))
