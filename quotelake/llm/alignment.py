@@ -66,15 +66,22 @@ class Vocabulary:
     """The bytes of each token, and its id written out before each of three separators."""
 
     def __init__(self, tokens: list[bytes]) -> None:
-        self.tokens = tokens
-        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.tokens, self.letters = tokens, np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens], np.int32)
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
 
     def written(self, separators: str) -> np.ndarray:
         width = len(str(len(self.tokens))) + 1
         return np.array([[f"{i}{s}" for i in range(len(self.tokens))] for s in separators], f"S{width}")
 
-    def join(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def spell(self, ids: np.ndarray, text: np.ndarray) -> bool:
+        """Whether the tokens' bytes are those of ``text``."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        if not len(ids) or ends[-1] != len(text):
+            return not len(ids) and not len(text)
+        places = np.arange(len(text)) + np.repeat(self.starts[ids] + sizes - ends, sizes)
+        return np.array_equal(self.letters[places], text)
 
 
 class Aligner:
@@ -97,9 +104,9 @@ class Aligner:
         out = []
         for text, pieces in zip(texts, self.processor.encode(texts, num_threads=1)):
             spaced = f" {text}"
-            a, b = np.frombuffer(self.encoder.encode_plain(spaced), "<u4").astype(np.int64), np.array(pieces, np.int64)
-            whole = spaced.encode()
-            out.append((a, b) if text and self.a.join(a) == whole == self.b.join(b) else (none, none))
+            a, b = self.encoder.merger.encode_to_numpy(spaced, disallowed_special=()).astype(np.int64), np.array(pieces, np.int64)
+            whole = np.frombuffer(spaced.encode(), np.uint8)
+            out.append((a, b) if text and self.a.spell(a, whole) and self.b.spell(b, whole) else (none, none))
         return out
 
     def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
@@ -107,7 +114,7 @@ class Aligner:
         encoded = self.encode(texts)
         a, b = (np.concatenate([ids[side] for ids in encoded]) for side in (0, 1))
         # Both cover the same bytes of each text, so offsets within all texts in a row agree too.
-        at_a, at_b = overlaps(np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b]))
+        at_a, at_b = overlaps(np.cumsum(self.a.sizes[a], dtype=np.int64), np.cumsum(self.b.sizes[b], dtype=np.int64))
         sizes_a, sizes_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
         last_a, last_b = np.zeros(len(a), int), np.zeros(len(b), int)
         last_a[at_a], last_b[at_b] = 1, 1
