@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -26,7 +27,10 @@ from quotelake.llm.tokens import Encoder, tokenizer_path
 
 #: Offsets of both rows that one piece of a merge takes.
 WORK = 1 << 16
+#: What the piece model writes for a space.
 SPACE = "▁"
+#: Shows whether the piece model keeps texts as they are and merges them as expected.
+PROBE = "  Plain  text,\n\tﬁne naïve \xa0 Ωμέγα 漢字龘 🙂 x1234567 <s> e\u0301 ①"
 GROUPS = "key long, a long, b long, shared long, groups string, links binary"
 
 
@@ -62,65 +66,71 @@ def overlaps(a: np.ndarray, b: np.ndarray, work: int = WORK) -> tuple[np.ndarray
     return tuple(np.concatenate(side) for side in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
-class Vocabulary:
-    """The bytes of each token, and its id written out before each of three separators."""
+class PieceEncoder:
+    """Encodes texts with a sentence-piece model of byte pairs, by a faster merger over the same pieces.
 
-    def __init__(self, tokens: list[bytes]) -> None:
-        self.tokens, self.letters = tokens, np.frombuffer(b"".join(tokens), np.uint8)
-        self.sizes = np.array([len(t) for t in tokens], np.int32)
-        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
-
-    def written(self, separators: str) -> np.ndarray:
-        width = len(str(len(self.tokens))) + 1
-        return np.array([[f"{i}{s}" for i in range(len(self.tokens))] for s in separators], f"S{width}")
+    The merger first makes characters of their bytes, then merges pieces in the
+    order of their scores, as the model does. A character without a piece falls
+    back to its bytes.
+    """
 
-    def spell(self, ids: np.ndarray, text: np.ndarray) -> bool:
-        """Whether the tokens' bytes are those of ``text``."""
-        sizes = self.sizes[ids]
-        ends = np.cumsum(sizes, dtype=np.int64)
-        if not len(ids) or ends[-1] != len(text):
-            return not len(ids) and not len(text)
-        places = np.arange(len(text)) + np.repeat(self.starts[ids] + sizes - ends, sizes)
-        return np.array_equal(self.letters[places], text)
+    def __init__(self, path: str) -> None:
+        model = SentencePieceProcessor(model_file=path)
+        every = range(model.get_piece_size())
+        names = [model.id_to_piece(i) for i in every]
+        byte = {bytes([int(names[i][3:5], 16)]): i for i in every if model.is_byte(i)}
+        known = {names[i].replace(SPACE, " ").encode(): i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
+        characters = [t for t in known if 1 < len(t) == len(t.decode()[0].encode())]
+        starts = {c[:i] for c in characters for i in range(2, len(c))} - known.keys()
+        first = [*(bytes([i]) for i in range(256)), *sorted(starts), *characters]
+        merged = sorted(known.keys() - set(first), key=lambda t: -model.get_score(known[t]))
+        order = [*first, *merged]
+        self.merger = tiktoken.Encoding("pieces", pat_str=" *[^ ]+| +", mergeable_ranks={t: i for i, t in enumerate(order)}, special_tokens={})
+        self.ids = np.array([known.get(t, byte.get(t, -1)) for t in order])
+        self.parts = {i: [byte[bytes([x])] for x in t] for i, t in enumerate(order) if self.ids[i] < 0}
+        self.tokens = [b""] * len(names)
+        for token, i in [*byte.items(), *known.items()]:
+            self.tokens[i] = token
+        if self.encode(PROBE).tolist() != model.encode(PROBE):
+            raise ValueError(f"{path} changes texts or isn't a model of byte pairs")
+
+    def encode(self, text: str) -> np.ndarray:
+        merged = self.merger.encode_to_numpy(f" {text}", disallowed_special=())
+        ids = self.ids[merged]
+        if ids.min() < 0:
+            ids = np.array([i for m, own in zip(merged.tolist(), ids.tolist()) for i in (self.parts[m] if own < 0 else [own])])
+        return ids
 
 
 class Aligner:
     """Encodes texts with both tokenizers and finds their groups."""
 
     def __init__(self, byte_level: str, pieces: str) -> None:
-        self.encoder, self.processor = Encoder(byte_level), SentencePieceProcessor(model_file=pieces)
-        self.a = Vocabulary(self.encoder.tokens)
-        count = self.processor.get_piece_size()
-        names = [self.processor.id_to_piece(i) for i in range(count)]
-        self.b = Vocabulary([bytes([int(n[3:5], 16)]) if self.processor.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)])
-        if len(self.a.tokens) * count > 1 << 32:
+        self.a, self.b = Encoder(byte_level), PieceEncoder(pieces)
+        self.sizes = [np.array([len(t) for t in side.tokens], np.int32) for side in (self.a, self.b)]
+        if len(self.a.tokens) * len(self.b.tokens) > 1 << 32:
             raise ValueError("a pair of ids must fit 32 bits")
-        width = max(self.a.written("|").itemsize, self.b.written("|").itemsize)
-        self.written_a, self.written_b = self.a.written(",|").astype(f"S{width}"), self.b.written(",;").astype(f"S{width}")
-
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of each text after a space; none where a tokenizer doesn't keep its bytes."""
-        none = np.zeros(0, np.int64)
-        out = []
-        for text, pieces in zip(texts, self.processor.encode(texts, num_threads=1)):
-            spaced = f" {text}"
-            a, b = self.encoder.merger.encode_to_numpy(spaced, disallowed_special=()).astype(np.int64), np.array(pieces, np.int64)
-            whole = np.frombuffer(spaced.encode(), np.uint8)
-            out.append((a, b) if text and self.a.spell(a, whole) and self.b.spell(b, whole) else (none, none))
-        return out
+        width = len(str(max(map(len, self.sizes)))) + 1
+        self.written = [np.array([[f"{i}{s}" for i in range(len(sizes))] for s in separators], f"S{width}") for sizes, separators in zip(self.sizes, (",|", ",;"))]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a text after a space, by either tokenizer; none where B wouldn't keep a mark in it."""
+        if not text or SPACE in text:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return self.a.merger.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64), self.b.encode(text)
 
     def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
         """Per text: tokens of either, groups, the groups written out, and its linked pairs of ids."""
-        encoded = self.encode(texts)
+        encoded = [self.encode(text) for text in texts]
         a, b = (np.concatenate([ids[side] for ids in encoded]) for side in (0, 1))
         # Both cover the same bytes of each text, so offsets within all texts in a row agree too.
-        at_a, at_b = overlaps(np.cumsum(self.a.sizes[a], dtype=np.int64), np.cumsum(self.b.sizes[b], dtype=np.int64))
+        at_a, at_b = overlaps(*(np.cumsum(sizes[ids], dtype=np.int64) for sizes, ids in zip(self.sizes, (a, b))))
         sizes_a, sizes_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
         last_a, last_b = np.zeros(len(a), int), np.zeros(len(b), int)
         last_a[at_a], last_b[at_b] = 1, 1
-        written = np.empty(len(a) + len(b), self.written_a.dtype)
-        written[np.arange(len(a)) + np.repeat(at_b + 1 - sizes_b, sizes_a)] = self.written_a[last_a, a]
-        written[np.arange(len(b)) + np.repeat(at_a + 1, sizes_b)] = self.written_b[last_b, b]
+        written = np.empty(len(a) + len(b), self.written[0].dtype)
+        written[np.arange(len(a)) + np.repeat(at_b + 1 - sizes_b, sizes_a)] = self.written[0][last_a, a]
+        written[np.arange(len(b)) + np.repeat(at_a + 1, sizes_b)] = self.written[1][last_b, b]
         pairs = (a[at_a] * len(self.b.tokens) + b[at_b]).astype("<u4")
         out, start, first = [], 0, 0
         ends = np.searchsorted(at_a, np.cumsum([len(x) for x, _ in encoded]))
@@ -146,9 +156,9 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_
     tokens, ``shared`` the offsets where tokens of both end. ``groups`` lists
     ids as ``a1,a2|b1;a3|b2,b3``. ``links`` holds, for each shared offset, the
     two ids that end there as one little-endian unsigned 32-bit number: A's id
-    times B's number of ids, plus B's id. Rows whose text is null, empty, or
-    not kept whole by both tokenizers have no tokens. Repeated rows and keys
-    each give a row.
+    times B's number of ids, plus B's id. Rows whose text is null, empty or
+    holds U+2581, which B would turn into a space, have no tokens. Repeated
+    rows and keys each give a row.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
