@@ -107,9 +107,14 @@ def missing_symbols(
     validated: DataFrame, symbols: DataFrame, flat: DataFrame, wide_tidy: DataFrame, intraday: DataFrame
 ) -> DataFrame:
     """Cleaned symbols of valid requests that their download does not hold."""
+    present = present_symbols(flat, wide_tidy, intraday, symbols).withColumnRenamed("download_id", "request_id")
+    return symbols_not_held(validated, symbols, present)
+
+
+def symbols_not_held(validated: DataFrame, symbols: DataFrame, present: DataFrame) -> DataFrame:
+    """Cleaned symbols of valid requests that are not among ``present`` (request_id, ticker)."""
     ok = validated.where(F.col("status") == "ok").select("request_id")
     asked = symbols.join(ok, "request_id", "left_semi").select("request_id", "ticker")
-    present = present_symbols(flat, wide_tidy, intraday, symbols).withColumnRenamed("download_id", "request_id")
     return asked.join(present, ["request_id", "ticker"], "left_anti")
 
 

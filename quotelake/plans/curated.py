@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.curated import CURATED_COLUMNS, merge_snapshot, newest_rows, snapshot_rows
 from quotelake.plans.daily import _latest_cte
-from quotelake.sources.curated import CURATED, Merge, log_merge, merge_log, month_folders, read_curated_on, read_months, write_months
+from quotelake.sources.curated import CURATED, Merge, log_merges, merge_log, month_folders, read_curated_on, read_months, write_months
 from quotelake.sources.tables import read_table
 from quotelake.workspace import new_run_dir, remove_own_folder
 
@@ -76,8 +76,8 @@ def upsert_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, keep_
         else:
             folders = month_folders(path, log)
             result = merge_snapshot(read_months(spark, [folders[m] for m in months if m in folders]), staged.where(F.col("ingest_date") == F.lit(d)))
-        merge = Merge(step, d, checksum, months, write_months(result, path, step))
-        log_merge(spark, path, merge)
+        merge = Merge(step, d, checksum, months, write_months(result, path, step), step)
+        log_merges(spark, path, merge)
         log.append(merge)
         written |= set(month_folders(path, [merge]).values())
 
@@ -89,6 +89,30 @@ def upsert_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, keep_
     return read_months(spark, list(current.values()))
 
 
+def merge_at_once(spark: SparkSession, snapshots: DataFrame, path: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Merge many snapshots, new or stored again, with one write of the months they touch.
+
+    ``snapshots`` is the whole raw zone as for :func:`upsert_snapshots`;
+    ``dates`` names the ingest dates to merge, all by default. Only months that
+    these dates cover or covered are read and written. The table ends up as
+    after merging them one by one, but keeps no versions in between.
+    """
+    log = merge_log(spark, path)
+    merged = {m.ingest_date: m for m in log}
+    rows = snapshots.select(*CURATED_COLUMNS)
+    profiles = _profiles(rows if dates is None else rows.where(F.col("ingest_date").isin(dates)))
+    if profiles:
+        covered = {d: sorted({*months, *(merged[d].months if d in merged else [])}) for d, (_, months) in profiles.items()}
+        known = _month().isin(sorted(set().union(*covered.values()))) & F.col("ingest_date").isin([*merged, *profiles])
+        first = log[-1].step + 1 if log else 1
+        last = first + len(profiles) - 1
+        held = set(write_months(newest_rows(rows.where(known)), path, last))
+        merges = [Merge(first + i, d, profiles[d][0], covered[d], sorted(held & set(covered[d])), last) for i, d in enumerate(sorted(profiles))]
+        log_merges(spark, path, *merges)
+        log += merges
+    return read_months(spark, list(month_folders(path, log).values()))
+
+
 def upsert_curated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """The curated table after merging every snapshot of ``raw_bars``."""
     path = new_run_dir(spark, "curated_bars")

@@ -64,8 +64,8 @@ def download_bars(reqs: DataFrame, flat: DataFrame, wide: DataFrame, intraday: D
     return daily.select(*BAR_COLUMNS).unionByName(rolled.select(*BAR_COLUMNS))
 
 
-def request_snapshots(reqs: DataFrame, flat: DataFrame, wide: DataFrame, intraday: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(snapshot rows of valid requests, one outcome row per request).
+def request_snapshots(reqs: DataFrame, flat: DataFrame, wide: DataFrame, intraday: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows to store, one outcome row per request, symbols each download held).
 
     Outcomes: rejected (failed validation), no_data (empty snapshot),
     replaced (a later request stored the same ingest date) or stored. The
@@ -108,7 +108,8 @@ def request_snapshots(reqs: DataFrame, flat: DataFrame, wide: DataFrame, intrada
         *MEASURES,
         F.col("resolved_ingest_date").alias("data_ingestao"),
     )
-    return stored, outcomes
+    present = rows.select(F.col("download_id").alias("request_id"), "ticker").distinct()
+    return stored, outcomes, present
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -122,15 +123,13 @@ def ingest_requests_into(spark: SparkSession, base_dir: str, raw_zone: str, repo
     from their downloads, and the outcome and stored row count per request.
     Returns the outcomes.
     """
-    reqs, flat, wide, intraday = _inputs(spark, base_dir)
-    stored, outcomes = request_snapshots(reqs, flat, wide, intraday)
+    reqs, *downloads = _inputs(spark, base_dir)
+    stored, outcomes, present = request_snapshots(reqs, *downloads)
     write_raw_zone(stored.select(*RAW_COLUMNS), raw_zone)
     outcomes.write.mode("overwrite").parquet(f"{reports}/outcomes")
     written = spark.read.schema(outcomes.schema).parquet(f"{reports}/outcomes")
     written.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{reports}/rejected")
-    missing = requests.missing_symbols(
-        requests.validate_requests(reqs), requests.normalize_symbols(reqs), flat, conform.unpivot_wide(wide), intraday
-    )
+    missing = requests.symbols_not_held(requests.validate_requests(reqs), requests.normalize_symbols(reqs), present)
     missing.write.mode("overwrite").parquet(f"{reports}/missing_symbols")
     return written
 

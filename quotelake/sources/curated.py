@@ -3,7 +3,7 @@
 Layout under the table's folder::
 
     v-<step>/month=<yyyy-MM>/   the months that merge number <step> rewrote
-    merges/<step>               log entry of the merge, one JSON object
+    merges/<step>               log entries up to that merge, one JSON object each
 
 A merge writes its months first and adds its log entry after the write has
 committed, so the log only ever names complete months. The table is the newest
@@ -29,17 +29,22 @@ CURATED = StructType(
     + [StructField(m, DoubleType(), True) for m in MEASURES]
     + [StructField("ingest_date", DateType(), True)]
 )
-_LOG = "step int, ingest_date date, checksum long, months array<string>, held array<string>"
+_LOG = "step int, ingest_date date, checksum long, months array<string>, held array<string>, version int"
 
 
 class Merge(NamedTuple):
-    """A merge: the months its snapshot touches, and those that had rows afterwards."""
+    """A merge: the months its snapshot touches, and those that had rows afterwards.
+
+    ``version`` is the step that wrote the months: its own, or the last of
+    several snapshots merged at once.
+    """
 
     step: int
     ingest_date: dt.date
     checksum: int
     months: list[str]
     held: list[str]
+    version: int
 
 
 def merge_log(spark: SparkSession, path: str) -> list[Merge]:
@@ -54,21 +59,22 @@ def merge_log(spark: SparkSession, path: str) -> list[Merge]:
     return sorted(Merge(*row) for row in spark.read.schema(_LOG).json(f"{path}/merges").collect())
 
 
-def log_merge(spark: SparkSession, path: str, merge: Merge) -> None:
-    """Add the log entry of a merge whose months have committed."""
-    fs, draft = _filesystem(spark, f"{path}/merges/_{merge.step:06d}")
-    _, entry = _filesystem(spark, f"{path}/merges/{merge.step:06d}")
+def log_merges(spark: SparkSession, path: str, *merges: Merge) -> None:
+    """Add the log entries of merges whose months have committed, all or none."""
+    step = merges[-1].step
+    fs, draft = _filesystem(spark, f"{path}/merges/_{step:06d}")
+    _, entry = _filesystem(spark, f"{path}/merges/{step:06d}")
     out = fs.create(draft)
-    out.writeBytes(json.dumps(merge._asdict(), default=dt.date.isoformat))
+    out.writeBytes("\n".join(json.dumps(merge._asdict(), default=dt.date.isoformat) for merge in merges))
     out.close()
     if not fs.rename(draft, entry):
-        raise OSError(f"could not log merge {merge.step} at {path}")
+        raise OSError(f"could not log merge {step} at {path}")
 
 
 def month_folders(path: str, log: list[Merge]) -> dict[str, str]:
     """The folder that holds each month of the table as of the last merge in ``log``."""
     newest = {month: merge for merge in log for month in merge.months}
-    return {month: f"{path}/v-{merge.step:06d}/month={month}" for month, merge in newest.items() if month in merge.held}
+    return {month: f"{path}/v-{merge.version:06d}/month={month}" for month, merge in newest.items() if month in merge.held}
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -94,16 +100,22 @@ def read_months(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 
 def read_curated_on(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
-    """The table as it stood after the merge of the newest ingest date up to ``day``.
+    """The table as it stood once the newest ingest date up to ``day`` was merged.
 
-    No rows if nothing had been merged by then. Fails if a month's version of
-    that time is no longer kept.
+    Merges that came after a newer snapshot's are left out, so a late or
+    repeated one never changes what an earlier day shows. No rows if nothing had
+    been merged by then. Fails if a month's version of that time is no longer
+    kept, or never was, as when several snapshots were merged at once.
     """
-    log = merge_log(spark, path)
-    dates = [m.ingest_date for m in log]
-    known = [d for d in dates if d <= day]
-    # The first merge of that date: a later one is a snapshot stored again.
-    steps = log[: dates.index(max(known)) + 1] if known else []
+    log, steps, newest = merge_log(spark, path), [], None
+    for i, merge in enumerate(log):
+        if newest is None or merge.ingest_date > newest:
+            newest = merge.ingest_date
+            if newest > day:
+                break
+            steps = log[: i + 1]
+    if any(merge.version > steps[-1].step for merge in steps):
+        raise LookupError(f"no version of {path} shows {day} alone")
     return read_months(spark, list(month_folders(path, steps).values()))
 
 

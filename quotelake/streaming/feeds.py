@@ -55,7 +55,7 @@ def ingest_request_stream(
         session = batch.sparkSession
         reqs = batch.persist()
         try:
-            stored, outcomes = request_snapshots(reqs, flat, wide, intraday)
+            stored, outcomes, _ = request_snapshots(reqs, flat, wide, intraday)
             outcomes.where(F.col("status") != "ok").write.mode("overwrite").parquet(
                 f"{work}/rejected/{BATCH_COLUMN}={batch_id}"
             )
