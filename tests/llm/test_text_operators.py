@@ -69,6 +69,7 @@ def test_mix_meets_targets_and_is_repeatable(docs):
     for name in "ab":
         own = [r for r, d in zip(sorted(got, key=lambda r: r.doc_id), sorted(docs.collect(), key=lambda d: d.doc_id)) if d.source == name]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 41, name
+    assert all(r.copies <= 3 for r in got)
     assert mixing.taken_documents(docs).count() == sum(r.copies for r in got)
 
 
@@ -92,6 +93,13 @@ def test_packing_round_trip(docs, tmp_path):
         assert place <= capacity
 
 
+def test_pieces_keep_columns_of_any_name(spark):
+    pieces = spark.createDataFrame([(i, 3, i, "x", 7) for i in range(5)], "doc_id long, length int, rank long, place string, first_rank int")
+    got = packing.pack(pieces, [F.col("doc_id")], 6).collect()
+    assert sorted((r.rank, r.place, r.first_rank) for r in got) == [(i, "x", 7) for i in range(5)]
+    assert len({r.sequence_id for r in got}) == 3
+
+
 @pytest.mark.parametrize("text", ["a  b", " \n x", "it's  'll don't", "a<|endoftext|>  b", "\x1c a\x1cb", "x²3 a²", "naïveΩmega αβγ,δ", "　　x", "12 345  6,7!?  .."])
 def test_remembered_stretches_keep_the_tokenizers_ids(text):
     encoder = Encoder(tokenizer_path())
@@ -120,6 +128,21 @@ def test_contexts_of_known_identifiers_find_unseen_ones(spark):
     assert "@" not in masked[3]
 
 
+def test_trust_passes_along_any_number_of_contexts(spark):
+    # Each pattern shares its values with the next; only the first holds known ones.
+    places = [(0, i, True) for i in range(200)]
+    for step in range(8):
+        places += [(pattern, 1000 * (step + 1) + i, False) for pattern in (step, step + 1) for i in range(60 if step else 9)]
+    known = [(pattern, 50_000 + 1000 * pattern + i, True) for pattern in range(1, 9) for i in range(4)]
+    got = pii.trusted_patterns(spark.createDataFrame([*places, *known], "pattern long, instance long, seed boolean"))
+    assert 0 in {r.pattern for r in got.collect()}
+
+
+def test_personal_data_is_masked_beside_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "call +1 555 0100 200", "x")], "doc_id long, text string, of string")
+    assert [tuple(r) for r in pii.without_personal_data(docs).collect()] == [(1, "call [phone]", "x")]
+
+
 def test_contexts_count_by_what_other_contexts_tell(spark):
     # Pattern 1 has 100 seeds and 190 other values that stand nowhere else.
     places = [(1, i, i < 100) for i in range(290)]
@@ -167,6 +190,30 @@ def test_rare_secrets_are_recalled_at_low_probability():
     assert 0 < model.precision < 0.5
 
 
+def test_planted_secrets_in_unseen_forms_are_found():
+    # All credentials and card numbers are made up for the test.
+    made = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    forms = [
+        lambda: "ghp_" + "".join(made.choices(letters, k=36)), lambda: "pwd: " + "".join(made.choices(letters, k=16)),
+        lambda: "credentials = " + "".join(made.choices(letters, k=24)), lambda: "".join(made.choices("0123456789ABCDEF", k=40)),
+    ]
+
+    def candidates(i, value):
+        text = f"{prose(i, 6)} {value} {prose(-i, 6)}"
+        return secrets._candidates(text, secrets.find_secrets(text))
+
+    known = [c for i in range(150) for c in candidates(i, "".join(made.choices("0123456789abcdef", k=40)))]
+    cards = [c for i in range(300) for c in candidates(i, str(made.randrange(10**15, 10**16)))]
+    planted = [[candidates(i, form()) for i in range(60)] for form in forms]
+    model = secrets.learn_secrets([*known, *cards, *(c for group in planted for own in group[:20] for c in own)])
+    for group in planted:
+        assert np.mean([model.likely(own).any() for own in group[20:]]) >= 0.8
+    ordinary = [c for i in range(1000) for c in candidates(i, f"{made.choice(WORDS)}{made.choice('-_/')}{made.choice(WORDS)}{made.randrange(2100)}")]
+    assert len(ordinary) > 500 and model.likely(ordinary).mean() < 0.01
+    assert model.likely(cards).mean() < 0.01
+
+
 def test_subtracted_sketches_give_back_the_difference():
     source = np.random.default_rng(0)
     left = [source.integers(0, 1 << 63, n).astype(np.uint64) for n in (0, 5, 400, 3)]
@@ -193,6 +240,19 @@ def test_license_notices_match_a_plain_comparison(spark):
     assert got == {(0, "MIT"), (1, "MIT"), (3, "GPL-3.0")}
 
 
+@pytest.mark.parametrize("notice, license", [
+    ("Licensed under the Apache License, Version 1.1.", None), ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ("This work is licensed under the GNU General Public License, version 1.", None), ("This work is licensed under the GNU General Public License.", None),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", None), ("Licensed under CC BY-NC-SA 4.0.", None), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 International License.", None),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", None),
+])
+def test_other_versions_and_families_are_other_licenses(spark, notice, license):
+    got = licenses.license_notices(spark.createDataFrame([(1, notice, None, None)], DOCS)).collect()
+    assert [r.license for r in got] == ([license] if license else [])
+
+
 def test_license_notices_wrapped_or_inside_a_paragraph_are_found(spark):
     wordings = [(name, wording) for name, wording in licenses.TEMPLATES if len(wording) > 100]
     wrapped = [(i, f"{prose(i, 9)}\n\n# {textwrap.fill(wording, 76)}\n{prose(-i, 9)}", None, None) for i, (_, wording) in enumerate(wordings)]
@@ -214,6 +274,15 @@ def test_languages_of_held_out_documents(spark):
     assert (got[100], got[101], got[102]) == ("und", "und", "two")
 
 
+def test_languages_whose_words_never_repeat_are_told_apart(spark):
+    source = random.Random(1)
+    rows = [(i, " ".join("".join(source.choices(["bdgkt", "mnrlw"][i % 2], k=9)) for _ in range(6)), "ab"[i % 2], None) for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = language.learn_languages(docs.where("doc_id < 40"), language="source")
+    assert not model.words
+    assert all(r.lang_pred == "ab"[r.doc_id % 2] for r in language.predict_languages(docs, model).collect())
+
+
 def test_toxic_documents_are_found_by_their_words_and_parts(spark):
     rows = [(prose(i, 120) + (f" grumpf{WORDS[i % 60]} " + prose(-i, 60) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]
     model = toxicity.learn_toxicity(rows[:400])
