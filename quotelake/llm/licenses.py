@@ -6,6 +6,7 @@ over lines or stand between other sentences. The Dice coefficient of a run of
 words and a template is twice the distinct bigrams they share over the bigrams
 of both, where repeats of a template's bigram count once. The likest run begins and ends with a bigram of the template, and its
 bigram count lies within what the threshold allows, so no others are compared.
+A run must also hold the version and the family that the template names.
 Everything runs as Spark expressions.
 """
 
@@ -22,6 +23,8 @@ from quotelake.llm.tables import documents
 
 #: Least Dice coefficient of a match.
 LIKE = 0.8
+#: A word that tells one licence from another; a notice has every bigram of the wording with one.
+TELLING = re.compile(r"[0-9]+|gnu|cc0")
 #: A character that parts words.
 PARTS = r"[^\p{L}\p{N}]"
 #: Usual wordings of licence notices, by SPDX identifier.
@@ -76,13 +79,18 @@ def _runs(hits: Column, name: str, template: list[str], like: float) -> Column:
     """For each place at which a run can begin that is like the template, the likest one."""
     size = len(set(template))
     # Bigram counts with which a run can be like enough; it shares no more bigrams than it has.
+    telling = sorted({gram for gram in template if any(map(TELLING.fullmatch, gram.split()))})
     least, most = math.ceil(size * like / (2 - like)), math.floor(len(template) * (2 - like) / like)
 
     def likest(near: Column) -> Column:
         def run(last: Column, i: Column) -> Column:
             length = last["at"] - near[0]["at"] + 1
-            shared = F.size(F.array_distinct(F.slice(near["gram"], 1, i + 1)))
+            grams = F.array_distinct(F.slice(near["gram"], 1, i + 1))
+            shared = F.size(grams)
             dice = 2.0 * shared / (length - (i + 1) + shared + size)
+            if telling:
+                told = F.size(F.array_intersect(grams, F.array(*map(F.lit, telling)))) == len(telling)
+                dice = F.when(told, dice).otherwise(0.0)
             return F.struct(dice.alias("dice"), F.lit(name).alias("license"), length.alias("length"), (-near[0]["at"]).alias("before"))
 
         return F.when(F.size(F.array_distinct(near["gram"])) >= least, F.array_max(F.transform(near, run)))
