@@ -24,8 +24,8 @@ from quotelake.llm.tables import documents, in_parts, saved
 KINDS = ("email", "ip", "card", "phone")
 #: The kind of identifiers that only their context gives away.
 LEARNED = "identifier"
-#: Rounds of scoring; the least confidence of a pattern or identifier that counts; the trusted values a pattern must have held.
-ROUNDS, CONFIDENT, LEAST_SEEDS = 3, 0.8, 5
+#: The least confidence of a pattern or identifier that counts; the trusted values a pattern must have held.
+CONFIDENT, LEAST_SEEDS = 0.8, 5
 JOB = "pii"
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -35,7 +35,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 EDGES = ".,;:!?\"'()[]{}<>"
 WORD = re.compile(r"\S+")
-#: Characters read before a token for the words that precede it.
+#: Characters looked at first for the words before a token; more are read where those are longer.
 BEFORE = 80
 
 FOUND = "key long, text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, places array<struct<start:int,end:int,seed:boolean,pattern:long,instance:long>>"
@@ -86,8 +86,11 @@ def _hash(text: str) -> int:
 
 def _pattern(text: str, start: int) -> int:
     """The two words before a place, without case, and with digits alike."""
-    words = text[max(0, start - BEFORE) : start].lower().split()[-2:]
-    return _hash(re.sub(r"[0-9]+", "0", " ".join(words)))
+    size = BEFORE
+    # The first word of a stretch may be cut, so two whole ones take three.
+    while len(words := text[max(0, start - size) : start].split()) < 3 and size < start:
+        size *= 2
+    return _hash(re.sub(r"[0-9]+", "0", " ".join(words[-2:]).lower()))
 
 
 def _places(text: str, spans: list[Span]) -> list[dict]:
@@ -127,8 +130,8 @@ def trusted_patterns(places: DataFrame) -> DataFrame:
     Copies of a document count once. A pattern's confidence is the mean trust in
     its instances, with one more instance of none. Trust is 1 in a seed, else the
     mean confidence of the instance's other patterns, those that don't count as
-    0. Each round decides which more patterns count. They keep the confidence
-    they had then, so none draws on what rests on itself.
+    0. Each round decides which more patterns count, until one adds none. They
+    keep the confidence they had then, so none draws on what rests on itself.
     """
     links = saved(places.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), JOB)
     instances = links.groupBy("instance").agg(F.max("seed").alias("known"), (F.count("*") - 1).alias("others"))
@@ -145,7 +148,7 @@ def trusted_patterns(places: DataFrame) -> DataFrame:
         return saved(rows.where(enough).select("pattern", confidence.alias("confidence")), JOB)
 
     found = counting(patterns, F.lit(0), F.lit(0.0))
-    for _ in range(ROUNDS):
+    while True:
         trust = links.join(found, "pattern").groupBy("instance").agg(F.sum("confidence").alias("sum"))
         scored = links.join(trust, "instance").withColumn("trust", F.round(F.col("sum") / F.col("others"), 9))
         gained = scored.groupBy("pattern").agg(F.count_if(F.col("trust") >= CONFIDENT).alias("trusted"), F.sum("trust").alias("trust"))
@@ -194,7 +197,7 @@ def without_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """The rows of ``docs``, whole, with personal data in their texts masked. Null texts stay null."""
     extra = "__learned"
     _, learned = _found(docs, key, text)
-    more = saved(learned.groupBy("of").agg(F.collect_list(F.struct("hash", "learned")).alias(extra)), JOB)
+    more = saved(learned.groupBy(F.col("of").alias("__of")).agg(F.collect_list(F.struct("hash", "learned")).alias(extra)), JOB)
     place = docs.columns.index(text)
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +212,7 @@ def without_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "tex
             yield pa.RecordBatch.from_arrays(columns, docs_columns)
 
     docs_columns = docs.columns
-    joined = docs.join(more, F.col(key).cast("long").eqNullSafe(F.col("of")), "left").drop("of")
+    joined = docs.join(more, F.col(key).cast("long").eqNullSafe(F.col("__of")), "left").drop("__of")
     return joined.mapInArrow(masked, docs.schema)
 
 
