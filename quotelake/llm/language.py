@@ -45,23 +45,24 @@ class LanguageModel:
     def learn(cls, counts: dict[str, Counter]) -> LanguageModel:
         """From the uses of each word in each language."""
         languages = sorted(counts)
-        size = len(languages)
-        words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(size))
-        for i, language in enumerate(languages):
-            for word, n in counts[language].items():
-                words[word][i] += n
-        grams: dict[int, dict[str, np.ndarray]] = {n: defaultdict(lambda: np.zeros(size)) for n in range(1, LONGEST + 1)}
-        for word, uses in words.items():
-            for n, table in grams.items():
-                for gram in _ngrams(word, n):
-                    table[gram] += uses
-        known = {w: c for w, c in words.items() if c.sum() >= LEAST_USES}
-
-        def logs(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-            total = sum(table.values(), np.zeros(size)) + MISSING * (len(table) + 1)
-            return {k: np.log((v + MISSING) / total).astype(np.float32) for k, v in table.items() if v.sum() >= LEAST_USES}
-
-        return cls(languages, logs(known), {k: v for table in grams.values() for k, v in logs(table).items()})
+        every = sum(counts.values(), Counter())
+        words = [Counter({w: n for w, n in counts[name].items() if every[w] >= LEAST_USES}) for name in languages]
+        tables = [words]
+        # Rare words don't vote themselves, but their letters count.
+        for size in range(1, LONGEST + 1):
+            tables.append([Counter() for _ in languages])
+            for name, grams in zip(languages, tables[-1]):
+                for word, n in counts[name].items():
+                    for gram in _ngrams(word, size):
+                        grams[gram] += n
+
+        def logs(table: list[Counter]) -> dict[str, np.ndarray]:
+            uses = sum(table, Counter())
+            total = np.array([own.total() for own in table]) + MISSING * (len(uses) + 1)
+            return {k: np.log((np.array([own[k] for own in table]) + MISSING) / total).astype(np.float32) for k, n in uses.items() if n >= LEAST_USES}
+
+        known, *grams = map(logs, tables)
+        return cls(languages, known, {k: v for table in grams for k, v in table.items()})
 
     def vote(self, word: str) -> np.ndarray:
         if (own := self.words.get(word)) is not None:
@@ -125,7 +126,7 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["language", "word", "n"])
 
     picked = labelled.where(place < share).select(F.col(language).alias("language"), F.col(text).alias("text"))
-    words = picked.mapInArrow(count, "language string, word string, n long").groupBy("language", "word").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
+    words = picked.mapInArrow(count, "language string, word string, n long").groupBy("language", "word").agg(F.sum("n").alias("n"))
     counts: dict[str, Counter] = {name: Counter() for name in sizes}
     for row in words.toLocalIterator():
         counts[row.language][row.word] = row.n
