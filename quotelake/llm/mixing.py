@@ -60,9 +60,10 @@ def _place(key: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.col(key)), 1)
 
 
-def _copies() -> Column:
+def _copies(max_repeats: int) -> Column:
+    """A document without words costs nothing, so only the limit keeps it from one copy more."""
     extra = (F.col("hash") < F.col("threshold")) | F.coalesce(F.col("hash") == F.col("last"), F.lit(False))
-    return F.col("full") + F.when(extra, 1).otherwise(0)
+    return F.least(F.col("full") + F.when(extra, 1).otherwise(0), F.lit(max_repeats).cast("long"))
 
 
 def thresholds(rows: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
@@ -115,7 +116,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     """
     rows = saved(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"), _place(key).alias("hash")), JOB)
     chosen = rows.join(thresholds(rows.select("source", "size", "hash"), weights, max_repeats), F.col("source").eqNullSafe(F.col("of")))
-    return chosen.select(F.col("key").alias(key), "size", "source_size", "target", _copies().alias("copies"), (F.col("size") * _copies()).alias("taken"))
+    return chosen.select(F.col("key").alias(key), "size", "source_size", "target", _copies(max_repeats).alias("copies"), (F.col("size") * _copies(max_repeats)).alias("taken"))
 
 
 def taken_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -126,7 +127,7 @@ def taken_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     rows = saved(docs.select(F.col(source).alias("source"), word_count(text).alias("size"), _place(key).alias("hash")), JOB)
     plan = thresholds(rows, weights, max_repeats)
     own = docs.select(F.struct(*docs.columns).alias("row"), F.col(source).alias("source"), _place(key).alias("hash"))
-    chosen = own.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", _copies()).where("copies > 0")
+    chosen = own.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", _copies(max_repeats)).where("copies > 0")
     return chosen.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")
 
 

@@ -26,7 +26,7 @@ CAPACITY = 2048
 END = 0
 ID_BYTES = 4
 JOB = "packing"
-PLACES = "length int, first_rank long, end_rank long, first_sequence long, place int"
+PLACES = "__length int, __first long, __end long, __sequence long, __place int"
 
 
 @lru_cache(1)
@@ -98,13 +98,13 @@ def pack(pieces: DataFrame, order: list[Column], capacity: int = CAPACITY) -> Da
     from 0 without gaps. ``order`` ranks pieces of equal length, so that
     reruns agree; rows equal in it may swap places.
     """
-    ranked = numbered(pieces, "rank", order, JOB, per=["length"])
+    ranked = numbered(pieces, "__rank", order, JOB, per=["length"])
     counts = {row.length: row.n for row in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}
     spark = pieces.sparkSession
     places = spark.createDataFrame(best_fit(counts, capacity), PLACES)
-    here = (ranked.length == places.length) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
-    sequence = F.col("first_sequence") + F.col("rank") - F.col("first_rank")
-    return ranked.join(places, here).select(*(ranked[c] for c in pieces.columns), sequence.alias("sequence_id"), F.col("place").cast("long").alias("offset"))
+    here = (F.col("length") == F.col("__length")) & (F.col("__rank") >= F.col("__first")) & (F.col("__rank") < F.col("__end"))
+    sequence = F.col("__sequence") + F.col("__rank") - F.col("__first")
+    return ranked.join(places, here).select(*(ranked[c] for c in pieces.columns), sequence.alias("sequence_id"), F.col("__place").cast("long").alias("offset"))
 
 
 def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
