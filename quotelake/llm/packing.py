@@ -1,22 +1,22 @@
 """Pack tokenised documents into as few sequences of a fixed length as possible.
 
-Best fit by length: longer pieces go first, each into the sequence with the
-smallest gap that still holds it. Pieces of one length are alike, so a round
-places a whole run of them into a run of equal gaps at once, by rank, and
-updates those gaps. The rounds need only how many pieces have each length, at
-most ``capacity`` numbers however large the corpus is. Ranking the pieces and
-looking up their places is done on Spark, in one shuffle.
+Best fit in rounds. Each round sorts the gaps of all sequences and the pieces
+still without a place by length, and sweeps once from long to short: a piece
+takes the last gap passed that is still free, which is the smallest that holds
+it. Longer pieces choose first, then lower ranks. The gaps shrink, and the next
+round places what found none. Sorting, matching and updating all run on Spark;
+a handful of rounds suffices, as every round fills most gaps that can be filled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quotelake.llm.tables import documents, in_parts, numbered, saved
 from quotelake.llm.tokens import Encoder, tokenizer_path
@@ -26,7 +26,6 @@ CAPACITY = 2048
 END = 0
 ID_BYTES = 4
 JOB = "packing"
-PLACES = "__length int, __first long, __end long, __sequence long, __place int"
 
 
 @lru_cache(1)
@@ -61,34 +60,69 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     return read.mapInArrow(cut, "key long, piece int, start long, length int, ids binary").withColumnRenamed("key", key)
 
 
-def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Places for runs of pieces: (length, first rank, end rank, first sequence, place in it)."""
-    gaps: dict[int, list[tuple[int, int]]] = defaultdict(list)  # runs of sequences by what is free in them
-    free = 0  # bit g is set where there are sequences with a gap of g
-    opened, places = 0, []
-    for length in sorted(counts, reverse=True):
-        rank, total = 0, counts[length]
-        while rank < total:
-            fits = free >> length
-            if not fits:
-                new = -(-(total - rank) // (capacity // length))
-                gaps[capacity].append((opened, new))
-                opened += new
-                free |= 1 << capacity
-                continue
-            gap = length + (fits & -fits).bit_length() - 1
-            first, run = gaps[gap].pop()
-            taken = min(run, total - rank)
-            if taken < run:
-                gaps[gap].append((first + taken, run - taken))
-            elif not gaps[gap]:
-                free &= ~(1 << gap)
-            places.append((length, rank, rank + taken, first, capacity - gap))
-            if gap > length:
-                gaps[gap - length].append((first, taken))
-                free |= 1 << (gap - length)
-            rank += taken
-    return places
+def sweep(left: DataFrame, gaps: DataFrame, longest: int) -> DataFrame:
+    """Match pieces (id, length) to gaps (id, gap), each to the smallest free one that holds it.
+
+    A gap that holds several pieces of length ``longest`` is offered in as many
+    equal slots. One row comes back per slot and piece: ``sequence`` is a
+    piece's match (null: none), ``used`` what a slot's piece takes of its gap.
+
+    Read from long to short, slots open and pieces close, so they match as
+    brackets do: at the same depth, next to each other.
+    """
+    fit = F.greatest(F.floor(F.col("gap") / longest), F.lit(1))
+    slots = gaps.select(F.floor(F.col("gap") / fit).cast("int").alias("size"), F.lit(False).alias("is_piece"), "id", F.explode(F.sequence(F.lit(1), fit.cast("int"))).alias("slot"), "gap")
+    pieces = left.select(F.col("length").alias("size"), F.lit(True).alias("is_piece"), "id", F.lit(0).alias("slot"), F.lit(None).cast("int").alias("gap"))
+    order = [F.desc("size"), F.col("is_piece"), F.col("id"), F.col("slot")]
+    line = slots.union(pieces).repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
+    # Written, as the places in the line must not change between its two readings.
+    line = saved(line.withColumn("part", F.spark_partition_id()), JOB)
+
+    # Equal rows of a partition form a run: two per length and one more per partition at most.
+    change = F.when(F.col("is_piece"), -F.col("n")).otherwise(F.col("n"))
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    runs = line.groupBy("size", "is_piece", "part").agg(F.min("at").alias("first"), F.count("*").alias("n")).withColumn("open", F.coalesce(F.sum(change).over(before), F.lit(0)))
+    into = F.col("at") - F.col("first")
+    depth = F.when(F.col("is_piece"), F.col("open") - into).otherwise(F.col("open") + into + 1)
+
+    # Each length crosses a depth at most twice, so no depth has many rows.
+    level = Window.partitionBy("depth").orderBy("at")
+    opener, closer = F.lag(F.struct("is_piece", "id")).over(level), F.lead(F.struct("is_piece", "size")).over(level)
+    matched = line.join(F.broadcast(runs), ["size", "is_piece", "part"]).withColumn("depth", depth).select(
+        "is_piece", "id", "slot", "size", "gap", opener.alias("opener"), closer.alias("closer")
+    )
+    return matched.select(
+        "is_piece", "id", "size", "gap",
+        F.when(F.col("is_piece") & ~F.col("opener.is_piece"), F.col("opener.id")).alias("sequence"),
+        F.when(~F.col("is_piece") & F.col("closer.is_piece"), F.col("closer.size")).otherwise(0).alias("used"),
+    )
+
+
+def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
+    """(id, sequence, offset) for every piece (id, length); ids are unique.
+
+    New sequences are opened where the longest piece left fits no gap: as many
+    as what is left would fill, or one for each piece over half a sequence.
+    """
+    spark = pieces.sparkSession
+    left, gaps, opened = pieces, spark.range(0).select("id", F.lit(capacity).alias("gap")), 0
+    rounds = [spark.createDataFrame([], "id long, sequence long, length int, round int")]
+    while True:
+        rest = left.agg(F.min("length").alias("shortest"), F.max("length").alias("longest"), F.sum("length").alias("total"), F.count_if(F.col("length") > capacity // 2).alias("over_half")).first()
+        if rest.longest is None:
+            break
+        if (gaps.agg(F.max("gap")).first()[0] or 0) < rest.longest:
+            new = max(rest.over_half, -(-rest.total // capacity))
+            gaps = gaps.union(spark.range(opened, opened + new).select("id", F.lit(capacity)))
+            opened += new
+        found = saved(sweep(left, gaps.where(F.col("gap") >= rest.shortest), rest.longest), JOB)
+        placed = F.col("sequence").isNotNull()
+        rounds.append(found.where(placed).select("id", "sequence", F.col("size").alias("length"), F.lit(len(rounds)).alias("round")))
+        left = found.where(F.col("is_piece") & ~placed).select("id", F.col("size").alias("length"))
+        gaps = found.where(~F.col("is_piece")).groupBy("id").agg((F.max("gap") - F.sum("used")).cast("int").alias("gap")).where("gap > 0")
+    # A sequence has at most ``capacity`` pieces.
+    earlier = Window.partitionBy("sequence").orderBy("round", "id").rowsBetween(Window.unboundedPreceding, -1)
+    return reduce(DataFrame.union, rounds).select("id", "sequence", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
 
 
 def pack(pieces: DataFrame, order: list[Column], capacity: int = CAPACITY) -> DataFrame:
@@ -98,13 +132,12 @@ def pack(pieces: DataFrame, order: list[Column], capacity: int = CAPACITY) -> Da
     from 0 without gaps. ``order`` ranks pieces of equal length, so that
     reruns agree; rows equal in it may swap places.
     """
-    ranked = numbered(pieces, "__rank", order, JOB, per=["length"])
-    counts = {row.length: row.n for row in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    spark = pieces.sparkSession
-    places = spark.createDataFrame(best_fit(counts, capacity), PLACES)
-    here = (F.col("length") == F.col("__length")) & (F.col("__rank") >= F.col("__first")) & (F.col("__rank") < F.col("__end"))
-    sequence = F.col("__sequence") + F.col("__rank") - F.col("__first")
-    return ranked.join(places, here).select(*(ranked[c] for c in pieces.columns), sequence.alias("sequence_id"), F.col("__place").cast("long").alias("offset"))
+    ranked = saved(numbered(pieces, "__rank", order, JOB), JOB)
+    places = best_fit(ranked.select(F.col("__rank").alias("id"), F.col("length").cast("int").alias("length")), capacity)
+    places = places.select(F.col("id").alias("__id"), F.col("sequence").alias("__sequence"), F.col("offset").alias("__offset"))
+    return ranked.join(places, F.col("__rank") == F.col("__id")).select(
+        *(ranked[c] for c in pieces.columns), F.col("__sequence").alias("sequence_id"), F.col("__offset").alias("offset")
+    )
 
 
 def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:

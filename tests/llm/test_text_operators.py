@@ -5,6 +5,7 @@ Texts, personal data, credentials and insults in these tests are made up.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import random
 import re
@@ -93,6 +94,41 @@ def test_packing_round_trip(docs, tmp_path):
         assert place <= capacity
 
 
+def plain_best_fit(lengths, capacity):
+    """How many sequences a best fit of one piece at a time opens."""
+    gaps, opened = [], 0
+    for length in sorted(lengths, reverse=True):
+        at = bisect.bisect_left(gaps, length)
+        if at == len(gaps):
+            opened += 1
+            gap = capacity
+        else:
+            gap = gaps.pop(at)
+        bisect.insort(gaps, gap - length)
+    return opened
+
+
+@pytest.mark.parametrize("kind", ["mixed", "short", "one length", "over half", "hot"])
+def test_packing_needs_hardly_more_sequences_than_plain_best_fit(spark, kind):
+    source, capacity = random.Random(7), 256
+    lengths = {
+        "mixed": [min(capacity, 1 + int(source.expovariate(1 / 60))) for _ in range(2000)],
+        "short": [source.randint(1, 5) for _ in range(3000)],
+        "one length": [100] * 501,
+        "over half": [source.randint(129, 256) for _ in range(300)],
+        "hot": [capacity] * 700 + [1] * 700 + [source.randint(1, 256) for _ in range(700)],
+    }[kind]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length int")
+    got = packing.pack(pieces, [F.col("doc_id")], capacity).collect()
+    assert sorted((r.doc_id, r.length) for r in got) == list(enumerate(lengths))
+    ends = {}
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= capacity
+    assert len(ends) <= 1.01 * plain_best_fit(lengths, capacity) + 1
+
+
 def test_pieces_keep_columns_of_any_name(spark):
     pieces = spark.createDataFrame([(i, 3, i, "x", 7) for i in range(5)], "doc_id long, length int, rank long, place string, first_rank int")
     got = packing.pack(pieces, [F.col("doc_id")], 6).collect()
