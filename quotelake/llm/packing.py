@@ -108,10 +108,14 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     left, gaps, opened = pieces, spark.range(0).select("id", F.lit(capacity).alias("gap")), 0
     rounds = [spark.createDataFrame([], "id long, sequence long, length int, round int")]
     while True:
-        rest = left.agg(F.min("length").alias("shortest"), F.max("length").alias("longest"), F.sum("length").alias("total"), F.count_if(F.col("length") > capacity // 2).alias("over_half")).first()
+        sizes = left.select("length", F.lit(None).cast("int").alias("gap")).union(gaps.select(F.lit(None).cast("int"), "gap"))
+        rest = sizes.agg(
+            F.min("length").alias("shortest"), F.max("length").alias("longest"), F.sum("length").alias("total"),
+            F.count_if(F.col("length") > capacity // 2).alias("over_half"), F.max("gap").alias("widest"),
+        ).first()
         if rest.longest is None:
             break
-        if (gaps.agg(F.max("gap")).first()[0] or 0) < rest.longest:
+        if (rest.widest or 0) < rest.longest:
             new = max(rest.over_half, -(-rest.total // capacity))
             gaps = gaps.union(spark.range(opened, opened + new).select("id", F.lit(capacity)))
             opened += new
