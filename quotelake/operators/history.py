@@ -6,6 +6,8 @@ calendar bound.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.dates import lenient_day
 from quotelake.functions.text import coerce_number
+from quotelake.operators.bars import decode_raw, latest_bars, snapshot_bars, valid_day
 
 
 def dividends(flat: DataFrame, first_symbols: DataFrame, requests: DataFrame) -> DataFrame:
@@ -138,3 +141,79 @@ def similar_stretches(given: dict[str, list[float]], latest: DataFrame, most: in
     place = F.row_number().over(Window.partitionBy("watched").orderBy("distance", "ticker"))
     ranked = finite.groupBy("ticker").applyInPandas(nearest, schema).withColumn("rank", place).where(F.col("rank") <= most)
     return ranked.select("watched", "rank", "ticker", "first_day", "last_day", "distance")
+
+
+def priced(bars: DataFrame) -> DataFrame:
+    """The bars with a finite, positive close."""
+    return bars.where((F.col("close") > 0) & (F.col("close") < float("inf")))
+
+
+def liquid_market_index(latest: DataFrame, members: int = 50, base: float = 1000.0) -> DataFrame:
+    """Daily level of an index of the most traded symbols, chosen anew each month.
+
+    A month's members are those with the largest traded value (close times
+    volume) in the calendar month before, ties to the smaller ticker, so no
+    price or volume of the month itself picks them. The index moves by the
+    plain mean of its members' returns. Months without members have no rows.
+    """
+    month = F.trunc("day", "month")
+    value = F.when((F.col("volume") > 0) & (F.col("volume") < float("inf")), F.col("close") * F.col("volume")).otherwise(0.0)
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("day"))
+    rows = priced(latest).select("ticker", "day", month.alias("month"), value.alias("value"), (F.col("close") / before - 1).alias("change"))
+    place = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("value"), "ticker"))
+    chosen = (
+        rows.groupBy("ticker", "month")
+        .agg(F.sum("value").alias("value"))
+        .where("value > 0")
+        .withColumn("place", place)
+        .where(F.col("place") <= members)
+        .select("ticker", F.add_months("month", 1).alias("month"), F.lit(True).alias("member"))
+    )
+    days = (
+        rows.join(chosen, ["ticker", "month"], "left")
+        .groupBy("month", "day")
+        .agg(F.count(F.when(F.col("member"), F.col("change"))).cast("int").alias("members_traded"), F.avg(F.when(F.col("member"), F.col("change"))).alias("mean"))
+        .join(chosen.select("month").distinct(), "month", "left_semi")
+        .select("day", "members_traded", F.coalesce("mean", F.lit(0.0)).alias("index_return"))
+    )
+    # One row per trading day of the market: few enough for one task.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("level", base * F.product(1 + F.col("index_return")).over(so_far))
+
+
+def point_in_time_features(raw: DataFrame, lookback: int = 20) -> DataFrame:
+    """Per ingest date and symbol loaded on it, price features as known that day.
+
+    A symbol's snapshots are replayed in ingest order, and each date reads only
+    the newest ``lookback`` + 1 closes known by then. Dates with fewer have no
+    row. ``next_return``, the value to predict, comes from the current bars.
+    """
+    columns = ["ticker", "ingest_date", "day", "close"]
+    # A date counts for a symbol even if all its rows there lack their day.
+    undated = decode_raw(raw).where(~valid_day()).select("ticker", "ingest_date", F.lit(None).cast("date").alias("day"), F.lit(None).cast("double").alias("close")).distinct()
+    stored = snapshot_bars(raw).select(*columns).union(undated).where(F.col("ingest_date").isNotNull())
+
+    def replay(rows: pd.DataFrame) -> pd.DataFrame:
+        closes, days, found = {}, [], []
+        for as_of, snapshot in rows.groupby("ingest_date", sort=True):
+            for day, close in zip(snapshot.day, snapshot.close):
+                if day is None:
+                    continue
+                if 0 < close < np.inf:
+                    if day not in closes:
+                        insort(days, day)
+                    closes[day] = close
+                elif closes.pop(day, None) is not None:
+                    del days[bisect_left(days, day)]
+            if len(days) > lookback:
+                known = np.array([closes[d] for d in days[-lookback - 1 :]])
+                changes = known[1:] / known[:-1] - 1
+                found.append((as_of, rows.ticker.iloc[0], days[-1], known[-1], known[-1] / known[-6] - 1, known[-1] / known[0] - 1, changes.std(ddof=1)))
+        return pd.DataFrame(found, columns=["as_of", "ticker", "day", "close", "return_5", "return_20", "volatility_20"])
+
+    schema = "as_of date, ticker string, day date, close double, return_5 double, return_20 double, volatility_20 double"
+    following = F.lead("close").over(Window.partitionBy("ticker").orderBy("day"))
+    outcomes = priced(latest_bars(raw)).select("ticker", "day", (following / F.col("close") - 1).alias("next_return"))
+    return stored.groupBy("ticker").applyInPandas(replay, schema).join(outcomes, ["ticker", "day"], "left").select(
+        "as_of", "ticker", "day", "close", "return_5", "return_20", "volatility_20", "next_return"
+    )
