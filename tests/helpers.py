@@ -26,3 +26,9 @@ def raw_frame(spark: SparkSession, rows) -> DataFrame:
         volume, high, low = (rest + [None, None, None])[:3]
         out.append((ticker, epoch(day), None, high, low, close, volume, ingest.isoformat()))
     return spark.createDataFrame(out, RAW_STORED)
+
+
+def plan_run(df: DataFrame) -> str:
+    """The physical plan that running ``df`` ended with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelake.llm import fingerprints, language, licenses, mixing, near_duplicates, packing, pii, secrets, sketches, toxicity
+from quotelake.llm.components import _stars
 from quotelake.llm.networks import Recurrent, sigmoid
 from quotelake.llm.simhash import fingerprint
 from quotelake.llm.tokens import Encoder, tokenizer_path
+from tests.helpers import plan_run
 
 DOCS = "doc_id long, text string, source string, fingerprint string"
 WORDS = [a + b + c for a in ("lo", "mi", "ra", "ten", "so") for b in ("ka", "ne", "vi") for c in ("", "r", "st", "nu")]
@@ -56,6 +58,11 @@ def test_near_duplicate_components_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(component.tolist()))
 
 
+def test_component_rounds_leave_no_tables_in_the_driver(spark):
+    links = spark.createDataFrame([(i, i // 2) for i in range(1, 40)], "node long, to long")
+    assert "Broadcast" not in plan_run(_stars(links))
+
+
 def test_different_texts_that_share_a_key_stay(spark):
     texts = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (2, prose(3)), (2, prose(3)), (3, prose(3)), (4, prose(4))]
     kept = near_duplicates.without_near_duplicates(spark.createDataFrame([(i, t, None, "x") for i, t in texts], DOCS))
