@@ -63,6 +63,10 @@ def test_component_rounds_leave_no_tables_in_the_driver(spark):
     assert "Broadcast" not in plan_run(_stars(links))
 
 
+def test_near_duplicates_leave_no_tables_in_the_driver(docs):
+    assert "Broadcast" not in plan_run(near_duplicates.near_duplicates(docs))
+
+
 def test_different_texts_that_share_a_key_stay(spark):
     texts = [(1, prose(1)), (2, prose(1)), (2, prose(2)), (2, prose(3)), (2, prose(3)), (3, prose(3)), (4, prose(4))]
     kept = near_duplicates.without_near_duplicates(spark.createDataFrame([(i, t, None, "x") for i, t in texts], DOCS))
