@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.schemas import RAW_STORED
 
@@ -32,3 +33,10 @@ def plan_run(df: DataFrame) -> str:
     """The physical plan that running ``df`` ended with."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def tasks_by_date(refined: DataFrame) -> dict[dt.date, list[str]]:
+    """The tasks that wrote each ingest date's files, by the number in the file names."""
+    task = F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)
+    written = refined.select("data_ingestao", task.alias("task")).distinct().groupBy("data_ingestao").agg(F.collect_list("task").alias("tasks"))
+    return {r.data_ingestao: r.tasks for r in written.collect()}
