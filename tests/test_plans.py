@@ -7,6 +7,7 @@ import datetime as dt
 from quotelake.operators.bars import latest_bars
 from quotelake.operators.refine import refine
 from quotelake.plans.intraday import lookback_filter
+from quotelake.plans.lake import refine_scope_differences
 from quotelake.sources.tables import read_table
 
 
@@ -27,6 +28,12 @@ def test_refine_has_two_shuffles_and_no_python(spark, small_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_scope_differences_read_the_raw_zone_once(spark, small_dir):
+    plan = plan_of(refine_scope_differences(spark, small_dir))
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
+
+
 def test_refine_reads_only_needed_columns(spark, small_dir):
     plan = plan_of(refine(read_table(spark, small_dir, "raw_bars")))
     read_schema = plan[plan.index("ReadSchema:"):]
