@@ -11,6 +11,7 @@ from quotelake.operators.analytics import backfill_plan, crossover_backtest
 from quotelake.operators.bars import bar_versions, bars_as_of, latest_bars
 from quotelake.operators.curated import snapshot_rows
 from quotelake.operators.quality import snapshot_revisions, table_freshness
+from quotelake.operators.refine import refine
 from quotelake.operators.requests import snapshot_coverage
 from quotelake.plans.curated import upsert_snapshots
 from quotelake.schemas import INGEST_REQUESTS
@@ -79,3 +80,16 @@ def test_freshness_counts_weekdays_only(spark):
     table = spark.createDataFrame(rows, "ticker string, data_referencia date, data_ingestao date")
     got = {r.ticker: (r.newest_day, r.newest_snapshot, r.lag_weekdays) for r in table_freshness(table).collect()}
     assert got == {"A": (dec(5), dec(9), 2), "B": (dec(9), dec(9), 0), "C": (None, dec(9), None)}
+
+
+def test_freshness_reads_the_table_once(spark):
+    table = refine(raw_frame(spark, [("A", dec(1), dec(2), 1.0), ("B", dec(3), dec(4), 1.0), ("B", dec(3), dec(5), 1.0)]))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert table_freshness(table.mapInArrow(count, table.schema)).count() == 2
+    assert read.value == 3
