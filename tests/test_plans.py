@@ -9,6 +9,8 @@ from quotelake.operators.refine import refine
 from quotelake.plans.intraday import lookback_filter
 from quotelake.plans.lake import refine_scope_differences
 from quotelake.sources.tables import read_table
+from quotelake.workspace import new_run_dir
+from tests.helpers import dec, raw_frame
 
 
 def plan_of(df) -> str:
@@ -28,10 +30,14 @@ def test_refine_has_two_shuffles_and_no_python(spark, small_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_scope_differences_read_the_raw_zone_once(spark, small_dir):
-    plan = plan_of(refine_scope_differences(spark, small_dir))
+def test_scope_differences_read_the_raw_zone_once(spark):
+    folder = new_run_dir(spark, "test_scopes")
+    raw_frame(spark, [("A", dec(1), dec(2), 1.0), ("A", dec(1), dec(3), 2.0)]).write.parquet(f"{folder}/raw_bars.parquet")
+    differences = refine_scope_differences(spark, folder)
+    plan = plan_of(differences)
     assert plan.count("FileScan") == 1
     assert "Join" not in plan
+    assert [(r.average_all, r.average_snapshot) for r in differences.collect()] == [(1.5, 2.0)]
 
 
 def test_refine_reads_only_needed_columns(spark, small_dir):
