@@ -21,11 +21,12 @@ def _by_ticker():
     return Window.partitionBy("ticker").orderBy("day")
 
 
-def daily_returns(latest: DataFrame) -> DataFrame:
+def daily_returns(latest: DataFrame, *also: str) -> DataFrame:
     """Close-to-close simple return per symbol and trading day.
 
     The previous day is the symbol's previous bar (calendar gaps skipped);
     the return is null when either close is null or the previous close is 0.
+    ``also`` names more columns of the bars to return.
     """
     w = _by_ticker()
     prev_close = F.lag("close").over(w)
@@ -35,6 +36,7 @@ def daily_returns(latest: DataFrame) -> DataFrame:
         "close",
         F.lag("day").over(w).alias("prev_day"),
         prev_close.alias("prev_close"),
+        *also,
     ).withColumn(
         "simple_return",
         F.when(F.col("prev_close") != 0, F.col("close") / F.col("prev_close") - 1),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.analytics import daily_returns
 from quotelake.operators.bars import decode_raw, valid_day
+from quotelake.workspace import kept
 
 DIRECTION_FEATURES = ["r1", "r2", "r3", "r5_mean", "r20_vol", "range_pct", "log_volume_ratio"]
 
@@ -29,8 +30,7 @@ def bar_features(latest: DataFrame) -> DataFrame:
     """Per symbol and day: recent returns, volatility, range and volume level,
     plus whether the next close is above today's (``label``; null on the last day)."""
     w = _by_ticker()
-    returns = daily_returns(latest).select("ticker", "day", "simple_return")
-    bars = latest.select("ticker", "day", "high", "low", "close", "volume").join(returns, ["ticker", "day"])
+    bars = daily_returns(latest.dropna(subset=["ticker", "day"]), "high", "low", "volume")
     next_close = F.lead("close").over(w)
     return bars.select(
         "ticker",
@@ -62,7 +62,8 @@ def next_close_direction(latest: DataFrame, holdout: float = 0.2) -> DataFrame:
     days on which its accuracy is measured. A bar that lacks a feature, such as
     a symbol's first, stays with a null probability.
     """
-    feats = bar_features(latest)
+    # Kept, as the split, the training and the scores each read them.
+    feats = kept(bar_features(latest), "direction_features")
     train_rows = _time_split(feats, holdout)
     data = feats.withColumn("split", F.when(train_rows, "train").otherwise("test"))
     pipeline = Pipeline(
