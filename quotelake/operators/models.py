@@ -110,7 +110,7 @@ def volume_forecast(latest: DataFrame, holdout: float = 0.2) -> DataFrame:
         F.row_number().over(w.orderBy(F.col("day").desc())).alias("from_end"),
     )
     inputs = ["lv0", "lv1", "lv5", "lv20"]
-    known = rows.dropna(subset=inputs)
+    known = kept(rows.dropna(subset=inputs), "volume_features")  # read by the split, the training and the scores
     train_rows = _time_split(known, holdout)
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     fitted = LinearRegression(featuresCol="features", labelCol="target", regParam=0.001).fit(
