@@ -1,10 +1,12 @@
 """Keep a curated daily-bar table current by merging snapshots into it.
 
 The table is keyed by (ticker, day) and stored by trading month. Snapshots are
-merged one at a time in ascending ingest date; each merge rewrites only the
+merged one at a time in ascending ingest date; each merge writes only to the
 months its snapshot covers and then logs the step and ingest date, so a rerun
 merges only the snapshots it has not seen, and merging a snapshot again changes
-nothing. A snapshot that was stored again since its merge replaces its old
+nothing. Where a run merges several, each adds its own rows and the last rewrites
+the months that were added to, so that the work grows with the snapshots and not
+with their number times the table. A snapshot that was stored again since its merge replaces its old
 rows. After every run the table equals the current bars of all snapshots.
 """
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.curated import CURATED_COLUMNS, merge_snapshot, newest_rows, snapshot_rows
 from quotelake.plans.daily import _latest_cte
-from quotelake.sources.curated import CURATED, Merge, log_merges, merge_log, month_folders, read_curated_on, read_months, write_months
+from quotelake.sources.curated import CURATED, Merge, log_merges, merge_log, month_folders, read_curated_on, read_months, stored_rows, write_months
 from quotelake.sources.tables import read_table
 from quotelake.workspace import new_run_dir, remove_own_folder
 
@@ -48,8 +50,9 @@ def upsert_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, keep_
     as unchanged, as an empty load never replaces a stored one.
 
     Pending rows are staged once, by ingest date, so each merge reads only its
-    own files. Month folders that this run both wrote and superseded are
-    removed unless ``keep_versions``; those of earlier runs are kept.
+    own files. After the last merge every month is in one folder again. Month
+    folders that this run both wrote and superseded are removed unless
+    ``keep_versions``; those of earlier runs are kept.
     """
     log = merge_log(spark, path)
     merged = {m.ingest_date: m for m in log}
@@ -66,27 +69,35 @@ def upsert_snapshots(spark: SparkSession, snapshots: DataFrame, path: str, keep_
     profiles = _profiles(staged) | changed
 
     written: set[str] = set()
+    last = max(profiles, default=None)
     for d in sorted(profiles):
         checksum, months = profiles[d]
         step = log[-1].step + 1 if log else 1
+        folders = month_folders(path, log)
+        snapshot = staged.where(F.col("ingest_date") == F.lit(d))
         if d in changed:
             months = sorted({*months, *merged[d].months})
+        if d == last:
+            months = sorted({*months, *(m for m, held in folders.items() if len(held) > 1)})
+        added = d not in changed and d != last
+        if added:
+            result = snapshot
+        elif d in changed:
             known = _month().isin(months) & F.col("ingest_date").isin([m.ingest_date for m in log])
             result = newest_rows(rows.where(known))
         else:
-            folders = month_folders(path, log)
-            result = merge_snapshot(read_months(spark, [folders[m] for m in months if m in folders]), staged.where(F.col("ingest_date") == F.lit(d)))
-        merge = Merge(step, d, checksum, months, write_months(result, path, step), step)
+            result = merge_snapshot(stored_rows(spark, [folder for m in months for folder in folders.get(m, [])]), snapshot)
+        merge = Merge(step, d, checksum, months, write_months(result, path, step, gather=not added), step, added)
         log_merges(spark, path, merge)
         log.append(merge)
-        written |= set(month_folders(path, [merge]).values())
+        written |= {folder for held in month_folders(path, [merge]).values() for folder in held}
 
     remove_own_folder(spark, staging)
     current = month_folders(path, log)
     if not keep_versions:
-        for old in written - set(current.values()):
+        for old in written - {folder for held in current.values() for folder in held}:
             remove_own_folder(spark, old)
-    return read_months(spark, list(current.values()))
+    return read_months(spark, current)
 
 
 def merge_at_once(spark: SparkSession, snapshots: DataFrame, path: str, dates: list[dt.date] | None = None) -> DataFrame:
@@ -110,7 +121,7 @@ def merge_at_once(spark: SparkSession, snapshots: DataFrame, path: str, dates: l
         merges = [Merge(first + i, d, profiles[d][0], covered[d], sorted(held & set(covered[d])), last) for i, d in enumerate(sorted(profiles))]
         log_merges(spark, path, *merges)
         log += merges
-    return read_months(spark, list(month_folders(path, log).values()))
+    return read_months(spark, month_folders(path, log))
 
 
 def upsert_curated_bars(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.bars import latest_bars
 from quotelake.operators.curated import CURATED_COLUMNS, merge_snapshot, snapshot_rows
 from quotelake.plans.curated import upsert_snapshots
-from quotelake.sources.curated import merge_log, month_folders, read_curated
+from quotelake.sources.curated import merge_log, month_folders, read_curated, read_curated_on
 from quotelake.workspace import new_run_dir
 from tests.conftest import assert_same_rows
 from tests.helpers import dec, raw_frame
@@ -118,3 +118,17 @@ def test_a_merge_leaves_other_months_alone(spark):
     after = month_folders(path, merge_log(spark, path))
     assert before["2025-11"] == after["2025-11"] and before["2025-12"] != after["2025-12"]
     assert sorted((r.day, r.close) for r in got.collect()) == [(november, 1.0), (dec(1), 3.0)]
+
+
+def test_a_run_of_merges_writes_each_snapshot_once(spark):
+    path = new_run_dir(spark, "curated_test")
+    # Made-up rows: 20 symbols in the first snapshot, then one of them in each of three.
+    rows = [(f"S{i}", dec(1), dec(2), 1.0) for i in range(20)] + [("S0", dec(1), dec(d), float(d)) for d in (3, 4, 5)]
+    got = upsert_snapshots(spark, snapshot_rows(raw_frame(spark, rows)), path, keep_versions=True)
+    log = merge_log(spark, path)
+    written = [spark.read.parquet(f"{path}/v-{m.version:06d}").count() for m in log]
+    assert written == [20, 1, 1, 20]  # the last gathers the month
+    assert [len(held) for held in month_folders(path, log).values()] == [1]
+    assert_same_rows(got.collect(), _expected(raw_frame(spark, rows)))
+    seen = {r.ticker: r.close for r in read_curated_on(spark, path, dec(4)).collect()}
+    assert len(seen) == 20 and seen["S0"] == 4.0 and seen["S1"] == 1.0
