@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from quotelake.operators.bars import latest_bars
+from quotelake.operators.quality import ticker_profile
 from quotelake.operators.refine import refine
 from quotelake.plans.intraday import lookback_filter
 from quotelake.plans.lake import refine_scope_differences
@@ -58,3 +59,12 @@ def test_latest_bars_aggregates_map_side(spark, small_dir):
     plan = plan_of(latest_bars(read_table(spark, small_dir, "raw_bars")))
     assert "Python" not in plan
     assert plan.count("partial_") >= 2
+
+
+def test_ticker_profile_groups_after_symbols_meet(spark):
+    rows = [("A", dec(1), dec(2), 1.0), ("A", dec(1), dec(3), 1.0), ("A", dt.date(1969, 12, 31), dec(3), 1.0), (None, dec(1), dec(2), 1.0)]
+    profile = ticker_profile(raw_frame(spark, rows))
+    plan = plan_of(profile)
+    assert plan.count("Exchange hashpartitioning(ticker") == plan.count("Exchange") == 1
+    assert plan.index("partial_count") < plan.index("Exchange")  # printed from the last step to the first
+    assert sorted(map(tuple, profile.collect()), key=str) == [("A", 3, 2, dec(1), dec(1), 1), (None, 1, 1, dec(1), dec(1), 1)]
